@@ -1,0 +1,68 @@
+"""Ordered scans per key that stay parallel when one key is hot.
+
+A running total over a key's rows in event order is a prefix sum. Written as
+one window partitioned by the key, every row of a hot key (one key may hold a
+third of all rows) lands in a single task. Here each key's timeline is cut
+into coarse time buckets: the window runs per (key, bucket), and each bucket
+adds the exact total of the key's earlier buckets, taken from a small
+aggregate (one row per key and bucket). Sums use decimals, so the result does
+not depend on how the rows were split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+EXACT = "decimal(38,10)"
+
+
+def with_bucket(df: DataFrame, ts_col: str, bucket: str = "hour") -> DataFrame:
+    return df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts_col)))
+
+
+def prefix_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, Column],
+                bucket_ts: str, bucket: str = "hour") -> DataFrame:
+    """Adds, for each name in `sums`, the inclusive running sum of its
+    expression over the key's rows in `order` (whose first column must be
+    `bucket_ts` or finer-grained and consistent with it)."""
+    df = with_bucket(df, bucket_ts, bucket)
+    for name, expr in sums.items():
+        df = df.withColumn(f"_v_{name}", expr.cast(EXACT))
+    inner = (Window.partitionBy(key, "_bucket").orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for name in sums:
+        df = df.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inner))
+    per_bucket = df.groupBy(key, "_bucket").agg(
+        *[F.sum(f"_v_{name}").alias(f"_b_{name}") for name in sums])
+    earlier = (Window.partitionBy(key).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_bucket.select(
+        key, "_bucket",
+        *[F.coalesce(F.sum(f"_b_{name}").over(earlier), F.lit(0).cast(EXACT))
+          .alias(f"_off_{name}") for name in sums])
+    out = df.join(offsets, [key, "_bucket"])
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_in_{name}"))
+    drop = ["_bucket"] + [f"_{p}_{n}" for n in sums for p in ("v", "in", "off")]
+    return out.drop(*drop)
+
+
+def global_prefix_max_before(df: DataFrame, order: list[str], value: str,
+                             bucket_ts: str, bucket: str = "hour") -> DataFrame:
+    """Adds `_max_before`: the largest `value` among rows strictly before each
+    row in the global `order` (first column `bucket_ts`). Rows are ranged
+    into time buckets; the window runs per bucket and the maximum of all
+    earlier buckets comes from a one-row-per-bucket aggregate."""
+    df = with_bucket(df, bucket_ts, bucket)
+    inner = (Window.partitionBy("_bucket").orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumn("_in_max", F.max(value).over(inner))
+    per_bucket = df.groupBy("_bucket").agg(F.max(value).alias("_b_max"))
+    # One row per hour of the time span: small, ordered once; adaptive
+    # execution broadcasts it when its measured size allows.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_bucket", F.max("_b_max").over(earlier).alias("_off_max"))
+    return (df.join(offsets, "_bucket")
+            .withColumn("_max_before", F.greatest("_off_max", "_in_max"))
+            .drop("_bucket", "_in_max", "_off_max"))
