@@ -88,11 +88,12 @@ def _key_struct(entity: Entity, image: str) -> Column:
     return F.struct(*[c(k).alias(k) for k in entity.pipeline_key])
 
 
-def change_events(judged_changes: DataFrame, entity: Entity) -> DataFrame:
+def change_events(judged_changes: DataFrame, entity: Entity, carry=()) -> DataFrame:
     """Expand judged changes into tombstone and upsert events in one pass.
 
-    Columns: the pipeline key columns, `seq`, `kind` (0 tombstone, 1 upsert)
-    and `row` (the clean row for upserts, NULL for tombstones)."""
+    Columns: the pipeline key columns, `seq`, `kind` (0 tombstone, 1 upsert),
+    `row` (the clean row for upserts, NULL for tombstones) and the `carry`
+    columns of the change."""
     row_type = clean_row(entity)
     tomb = F.when(F.col("before_verdict") == "clean",
                   F.struct(_key_struct(entity, "before").alias("k"),
@@ -103,10 +104,11 @@ def change_events(judged_changes: DataFrame, entity: Entity) -> DataFrame:
                           F.lit(UPSERT).alias("kind"),
                           row_type.alias("row")))
     events = (judged_changes
-              .select("seq", F.explode(F.filter(F.array(tomb, ups),
-                                                lambda e: e.isNotNull())).alias("e"))
+              .select("seq", *carry, F.explode(F.filter(F.array(tomb, ups),
+                                                        lambda e: e.isNotNull())).alias("e"))
               .select(*[F.col(f"e.k.{k}").alias(k) for k in entity.pipeline_key],
-                      "seq", F.col("e.kind").alias("kind"), F.col("e.row").alias("row")))
+                      "seq", F.col("e.kind").alias("kind"), F.col("e.row").alias("row"),
+                      *carry))
     return events
 
 
