@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import entities as E
 from ..functions.money import r2_avg, r2_sum, to_cents
-from .ods import all_errors, live_clean
+from .ods import all_errors, clean, live
 
 DEFAULT_AS_OF = "2024-01-30 23:59:59"
 
@@ -35,36 +35,67 @@ SEGMENTS = [(100000, "VIP"), (50000, "Premium"), (20000, "Regular")]
 SEGMENT_DEFAULT = "Basic"
 
 
+class FeedSource:
+    """Clean and error tables computed from the change feeds in `base`."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base = spark, base
+
+    def clean(self, entity: E.Entity) -> DataFrame:
+        return clean(self.spark, self.base, entity)
+
+    def errors(self) -> DataFrame:
+        return all_errors(self.spark, self.base)
+
+
+class StoredSource:
+    """Clean and error tables stored under `root` (`<root>/<entity>` and
+    `<root>/errors`), as a refresh writes them once for all views."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def clean(self, entity: E.Entity) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{entity.name}")
+
+    def errors(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/errors")
+
+
+def source_of(spark: SparkSession, base: str, src=None):
+    return src if src is not None else FeedSource(spark, base)
+
+
 def as_of_ts(as_of) -> F.Column:
     if isinstance(as_of, (dt.datetime, dt.date)):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def order_payment_pairs(spark: SparkSession, base: str) -> DataFrame:
+def order_payment_pairs(src) -> DataFrame:
     """Live clean orders joined to their live clean payments on order_id."""
-    orders = live_clean(spark, base, E.ORDERS).select(
+    orders = live(src.clean(E.ORDERS)).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date")
-    payments = live_clean(spark, base, E.PAYMENTS).select(
+    payments = live(src.clean(E.PAYMENTS)).select(
         "order_id", "payment_type", "payment_value")
     return orders.join(payments, "order_id", "inner")
 
 
-def item_lines(spark: SparkSession, base: str) -> DataFrame:
+def item_lines(src) -> DataFrame:
     """Live clean items joined to their live clean order and product."""
-    items = live_clean(spark, base, E.ORDER_ITEMS).select(
+    items = live(src.clean(E.ORDER_ITEMS)).select(
         "order_id", "product_id", "price", "freight_value")
-    orders = live_clean(spark, base, E.ORDERS).select(
+    orders = live(src.clean(E.ORDERS)).select(
         "order_id", "customer_id", "order_purchase_timestamp")
-    products = live_clean(spark, base, E.PRODUCTS).select(
+    products = live(src.clean(E.PRODUCTS)).select(
         "product_id", "product_category_name", "category_group")
     return items.join(orders, "order_id", "inner").join(products, "product_id", "inner")
 
 
-def mv_realtime_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
+def mv_realtime_daily_metrics(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Orders, statuses, lateness and revenue per purchase date."""
-    pairs = order_payment_pairs(spark, base)
+    pairs = order_payment_pairs(source_of(spark, base, src))
     status = F.col("order_status")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
@@ -86,10 +117,10 @@ def mv_realtime_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
         r2_avg(F.col("_cents"), F.col("daily_orders")).alias("avg_order_value"))
 
 
-def mv_realtime_product_performance(spark: SparkSession, base: str) -> DataFrame:
+def mv_realtime_product_performance(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Item rows, value, distinct products and average price per category
     and purchase date."""
-    lines = item_lines(spark, base)
+    lines = item_lines(source_of(spark, base, src))
     agg = (lines.groupBy("product_category_name", "category_group",
                          F.to_date("order_purchase_timestamp").alias("order_date"))
            .agg(F.count(F.lit(1)).alias("order_count"),
@@ -110,9 +141,9 @@ def segment(cents) -> F.Column:
     return expr.otherwise(SEGMENT_DEFAULT)
 
 
-def mv_customer_lifetime_analysis(spark: SparkSession, base: str) -> DataFrame:
+def mv_customer_lifetime_analysis(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Lifetime orders, spend, first and last purchase and segment per customer id."""
-    pairs = order_payment_pairs(spark, base)
+    pairs = order_payment_pairs(source_of(spark, base, src))
     agg = (pairs.groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("total_orders"),
                 F.sum(to_cents(F.col("payment_value"))).alias("_cents"),
@@ -126,9 +157,9 @@ def mv_customer_lifetime_analysis(spark: SparkSession, base: str) -> DataFrame:
         segment(F.col("_cents")).alias("customer_segment"))
 
 
-def mv_business_patterns(spark: SparkSession, base: str) -> DataFrame:
+def mv_business_patterns(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Order counts and payment totals per weekday of purchase and payment type."""
-    pairs = order_payment_pairs(spark, base)
+    pairs = order_payment_pairs(source_of(spark, base, src))
     agg = (pairs.groupBy(F.dayofweek("order_purchase_timestamp").alias("day_of_week"),
                          "payment_type")
            .agg(F.count(F.lit(1)).alias("order_count"),
@@ -142,10 +173,10 @@ def mv_business_patterns(spark: SparkSession, base: str) -> DataFrame:
         r2_sum(F.col("_cents")).alias("payment_total"))
 
 
-def mv_category_revenue_analysis(spark: SparkSession, base: str) -> DataFrame:
+def mv_category_revenue_analysis(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Products, item rows, revenue, average price and distinct customers per
     category group and name."""
-    lines = item_lines(spark, base)
+    lines = item_lines(source_of(spark, base, src))
     agg = (lines.groupBy("category_group", "product_category_name")
            .agg(F.count_distinct("product_id").alias("total_products"),
                 F.count(F.lit(1)).alias("total_orders"),
@@ -160,8 +191,8 @@ def mv_category_revenue_analysis(spark: SparkSession, base: str) -> DataFrame:
         "unique_customers")
 
 
-def live_errors(spark: SparkSession, base: str) -> DataFrame:
-    return all_errors(spark, base).where(F.col("is_deleted") == F.lit(False))
+def live_errors(spark: SparkSession, base: str, src=None) -> DataFrame:
+    return source_of(spark, base, src).errors().where(F.col("is_deleted") == F.lit(False))
 
 
 def error_trends(errors: DataFrame) -> DataFrame:
@@ -172,9 +203,9 @@ def error_trends(errors: DataFrame) -> DataFrame:
                     "error_message"))
 
 
-def mv_error_trends(spark: SparkSession, base: str) -> DataFrame:
+def mv_error_trends(spark: SparkSession, base: str, src=None) -> DataFrame:
     """Error counts per entity, error date, type and message."""
-    return error_trends(live_errors(spark, base))
+    return error_trends(live_errors(spark, base, src))
 
 
 def entity_names(spark: SparkSession) -> DataFrame:
@@ -200,9 +231,10 @@ def error_summary(spark: SparkSession, errors: DataFrame, as_of) -> DataFrame:
                     "last_error_time"))
 
 
-def mv_error_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def mv_error_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                     src=None) -> DataFrame:
     """Total, 24-hour and 2-hour error counts and latest error time per entity."""
-    return error_summary(spark, live_errors(spark, base), as_of)
+    return error_summary(spark, live_errors(spark, base, src), as_of)
 
 
 BUSINESS_VIEWS = {
@@ -214,10 +246,11 @@ BUSINESS_VIEWS = {
 }
 
 
-def all_view_frames(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def all_view_frames(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                    src=None) -> dict[str, DataFrame]:
     """All seventeen views at one as_of, by stored view name."""
-    frames = {name: fn(spark, base) for name, fn in BUSINESS_VIEWS.items()}
-    errors = live_errors(spark, base)
+    frames = {name: fn(spark, base, src) for name, fn in BUSINESS_VIEWS.items()}
+    errors = live_errors(spark, base, src)
     trends = error_trends(errors)
     summary = error_summary(spark, errors, as_of)
     for e in E.ALL:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +45,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that write intermediate tables, stream checkpoints or exported files
-    place them below this folder. It is read from `spark.checkpoint.dir` or
-    from the context's checkpoint directory; a job never falls back to a
-    machine-local temporary folder.
+    place them below this folder. It is read from `spark.checkpoint.dir`, the
+    context's checkpoint directory or, failing both, the session's warehouse
+    folder; a job never uses a machine-local temporary folder.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -59,9 +58,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) before running jobs that write files")
+        # The warehouse folder is shared by every executor as well.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_quayside"
     return root.rstrip("/")
 
 
@@ -75,11 +73,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/quayside/rdd")
 
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for the few helpers that list files."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
