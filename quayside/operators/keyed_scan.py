@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timefns import floor_to
+
 EXACT = "decimal(38,10)"
 
 
 def with_bucket(df: DataFrame, ts_col: str, bucket: str = "hour") -> DataFrame:
-    return df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts_col)))
+    return df.withColumn("_bucket", floor_to(bucket, F.col(ts_col)))
 
 
 def prefix_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, Column],

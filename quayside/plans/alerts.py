@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefns import floor_to
 from .views import live_errors
 
 THRESHOLD = 20
@@ -27,8 +28,8 @@ def spike_counts(errors: DataFrame, span: str = "24 hours", step: str = "1 hour"
 
 def alerts_from_counts(counts: DataFrame, errors: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     bounds = errors.groupBy("table_name").agg(
-        F.date_trunc("hour", F.min("error_timestamp")).alias("_first"),
-        (F.date_trunc("hour", F.max("error_timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_last"))
+        floor_to("hour", F.min("error_timestamp")).alias("_first"),
+        (floor_to("hour", F.max("error_timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_last"))
     return (counts.where(F.col("errors_24h") > threshold)
             .join(bounds, "table_name")
             .where((F.col("alert_hour") >= F.col("_first")) & (F.col("alert_hour") <= F.col("_last")))

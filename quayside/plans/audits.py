@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
                                StructType, TimestampNTZType, IntegerType)
 
+from ..functions.timefns import floor_to
 from .. import entities as E
 from ..session import read_table
 from ..sources.feeds import read_feed, read_sellers, source_state
@@ -166,7 +167,7 @@ def feed_lateness_report(spark: SparkSession, base: str, late_after_seconds: int
               .dropDuplicates(["seq"]))
         lag_s = F.timestamp_diff("MICROSECOND", F.col("change_ts"), F.col("arrived_at")) / F.lit(1e6)
         parts.append(ch.groupBy(F.lit(e.name).alias("table_name"),
-                                F.date_trunc("hour", F.col("arrived_at")).alias("arrival_hour"))
+                                floor_to("hour", F.col("arrived_at")).alias("arrival_hour"))
                      .agg(F.count(F.lit(1)).alias("changes"),
                           F.count_if(lag_s > late_after_seconds).alias("late_changes"),
                           F.max(lag_s).alias("max_lag_seconds")))
