@@ -50,21 +50,27 @@ def prefix_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, Colum
     return out.drop(*drop)
 
 
-def global_prefix_max_before(df: DataFrame, order: list[str], value: str,
-                             bucket_ts: str, bucket: str = "hour") -> DataFrame:
-    """Adds `_max_before`: the largest `value` among rows strictly before each
-    row in the global `order` (first column `bucket_ts`). Rows are ranged
-    into time buckets; the window runs per bucket and the maximum of all
-    earlier buckets comes from a one-row-per-bucket aggregate."""
-    df = with_bucket(df, bucket_ts, bucket)
-    inner = (Window.partitionBy("_bucket").orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn("_in_max", F.max(value).over(inner))
-    per_bucket = df.groupBy("_bucket").agg(F.max(value).alias("_b_max"))
-    # One row per hour of the time span: small, ordered once; adaptive
-    # execution broadcasts it when its measured size allows.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.max("_b_max").over(earlier).alias("_off_max"))
-    return (df.join(offsets, "_bucket")
-            .withColumn("_max_before", F.greatest("_off_max", "_in_max"))
-            .drop("_bucket", "_in_max", "_off_max"))
+def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: Column, out: str,
+               bucket_ts: str, inclusive: bool = False, bucket: str = "hour") -> DataFrame:
+    """Adds `out`: the largest `value` over the rows of the same key that come
+    before each row in `order` (and the row itself when `inclusive`). NULL
+    values are ignored, so a struct value whose first fields are the order
+    columns gives "the latest matching row so far" (an as-of lookup).
+
+    With no `keys` the scan runs over all rows. Either way the window runs
+    per (key, time bucket) and the maximum of the earlier buckets comes from
+    a one-row-per-bucket aggregate joined back on (key, bucket)."""
+    df = with_bucket(df, bucket_ts, bucket).withColumn("_pv", value)
+    end = Window.currentRow if inclusive else -1
+    inner = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, end))
+    df = df.withColumn("_in", F.max("_pv").over(inner))
+    per_bucket = df.groupBy(*keys, "_bucket").agg(F.max("_pv").alias("_bm"))
+    # One row per key and bucket; for the global scan one row per bucket of
+    # the time span, small and ordered once.
+    earlier = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_bucket", F.max("_bm").over(earlier).alias("_off"))
+    return (df.join(offsets, keys + ["_bucket"])
+            .withColumn(out, F.greatest("_off", "_in"))
+            .drop("_bucket", "_pv", "_in", "_off"))

@@ -11,11 +11,11 @@ streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.udfs import mean_of
-from ..operators.keyed_scan import global_prefix_max_before, prefix_sums
+from ..operators.keyed_scan import prefix_max, prefix_sums
 from ..sources.messages import amount_messages
 
 ORDER = ["event_ts", "msg_id"]
@@ -26,11 +26,6 @@ def exact_sum(col: str) -> F.Column:
     return F.sum(F.col(col).cast("decimal(38,10)")).cast("double")
 
 
-def _key_window(*, frame=None):
-    w = Window.partitionBy("msg_key").orderBy(*ORDER)
-    return w if frame is None else w.rowsBetween(*frame)
-
-
 def windowed_totals(m: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     win = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
     return (m.groupBy("msg_key", win.alias("w"))
@@ -50,24 +45,39 @@ def sliding_window(spark: SparkSession, base: str, size: str = "1 hour",
     return windowed_totals(amount_messages(spark, base), size, slide)
 
 
-def session_window(spark: SparkSession, base: str, gap: str = "30 minutes") -> DataFrame:
-    """Count and sum per key over runs of activity split by `gap` of silence;
-    rows exactly one gap apart share a session."""
+def sessions(m: DataFrame, span_end: F.Column, with_total: bool) -> DataFrame:
+    """Merge each key's spans [event_ts, span_end) that overlap or touch.
+
+    A row opens a new session when it starts after the latest span end of
+    all earlier rows of its key; session numbers are a running count of
+    openings. Both scans are split by time bucket, and the final grouping by
+    (key, session) aggregates map-side, so a hot key stays parallel."""
+    ended = m.withColumn("_end", span_end)
+    scanned = prefix_max(ended, ["msg_key"], ORDER, F.col("_end"), "_prev_end", "event_ts")
+    opened = scanned.withColumn(
+        "_open", F.when(F.col("_prev_end").isNull() | (F.col("event_ts") > F.col("_prev_end")), 1)
+        .otherwise(0))
+    numbered = prefix_sums(opened, "msg_key", ORDER, {"_session": F.col("_open")}, "event_ts")
+    aggs = [F.min("event_ts").alias("session_start"), F.max("_end").alias("session_end"),
+            F.count(F.lit(1)).alias("cnt")]
+    if with_total:
+        aggs.append(exact_sum("value").alias("total"))
+    return numbered.groupBy("msg_key", "_session").agg(*aggs).drop("_session")
+
+
+def session_window(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Count and sum per key over runs of activity split by more than `gap`
+    of silence; rows exactly one gap apart share a session."""
     m = amount_messages(spark, base)
-    return (m.groupBy("msg_key", F.session_window("event_ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("cnt"), exact_sum("value").alias("total"))
-            .select("msg_key", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "cnt", "total"))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
+    return sessions(m, F.col("event_ts") + gap, with_total=True)
 
 
 def dynamic_session_window(spark: SparkSession, base: str) -> DataFrame:
     """Sessions in which each message keeps the key active for `qty` minutes."""
     m = amount_messages(spark, base).where(F.col("qty") > 0)
-    gap = F.concat(F.col("qty").cast("string"), F.lit(" minutes"))
-    return (m.groupBy("msg_key", F.session_window("event_ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select("msg_key", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "cnt"))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.col("qty").cast("int"), F.lit(0))
+    return sessions(m, F.col("event_ts") + gap, with_total=False)
 
 
 def keyed_running_sum(spark: SparkSession, base: str) -> DataFrame:
@@ -90,33 +100,39 @@ def count_window(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     return agg.where(F.col("_n") == n).select("msg_key", "group_no", "total", "last_msg_id")
 
 
-def over_rows_max(spark: SparkSession, base: str, preceding: int = 2) -> DataFrame:
-    """Largest amount over each message and the `preceding` ones before it of
-    the same key."""
+def over_rows_max(spark: SparkSession, base: str) -> DataFrame:
+    """Largest amount over each message and the two before it of the same key.
+
+    The row before is the latest earlier row of the key (a bucketed as-of
+    scan); the row before that is the previous row of that row, found by a
+    join on its msg_id, so no key is scanned by a single task."""
     m = amount_messages(spark, base)
-    w = _key_window(frame=(-preceding, Window.currentRow))
-    return m.select("msg_id", "msg_key", "event_ts", F.col("value").alias("amount"),
-                    F.max("value").over(w).alias("max_last3"))
+    row = F.struct("event_ts", "msg_id", "value")
+    with_prev = prefix_max(m, ["msg_key"], ORDER, row, "_p1", "event_ts")
+    second = with_prev.select(F.col("msg_id").alias("_p1_id"), F.col("_p1.value").alias("_v2"))
+    joined = with_prev.join(second, F.col("_p1.msg_id") == F.col("_p1_id"), "left")
+    return joined.select("msg_id", "msg_key", "event_ts", F.col("value").alias("amount"),
+                         F.greatest("value", "_p1.value", "_v2").alias("max_last3"))
 
 
 def ttl_runs(m: DataFrame, ttl_seconds: int) -> DataFrame:
     """Adds `running_total`: the sum since the start of the row's run, where a
     run restarts at a key's first row or after more than `ttl_seconds` of
-    event-time silence on the key."""
-    prev = F.lag("event_ts").over(_key_window())
+    event-time silence on the key.
+
+    Running total = key prefix sum minus the prefix sum before the run's
+    first row; that base is carried by an as-of scan over run starts, so a
+    long run of a hot key is neither one task nor one skewed join key."""
+    prev = prefix_max(m, ["msg_key"], ORDER, F.col("event_ts"), "_prev", "event_ts")
     gap_micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("event_ts"))
-    flagged = (m.withColumn("_prev", prev)
-               .withColumn("_start", F.when(F.col("_prev").isNull() | (gap_micros > ttl_seconds * 1_000_000), 1)
-                           .otherwise(0)))
-    scanned = prefix_sums(flagged, "msg_key", ORDER,
-                          {"_run": F.col("_start"), "_sum": F.col("value")}, "event_ts")
-    # Sum of the key's rows before each run's first row.
-    run_base = (scanned.where(F.col("_start") == 1)
-                .select("msg_key", "_run", (F.col("_sum") - F.col("value").cast("decimal(38,10)"))
-                        .alias("_base")))
-    return (scanned.join(run_base, ["msg_key", "_run"])
-            .withColumn("running_total", (F.col("_sum") - F.col("_base")).cast("double"))
-            .drop("_prev", "_start", "_run", "_sum", "_base"))
+    flagged = prev.withColumn("_start", F.col("_prev").isNull()
+                              | (gap_micros > ttl_seconds * 1_000_000))
+    summed = prefix_sums(flagged, "msg_key", ORDER, {"_sum": F.col("value")}, "event_ts")
+    base = F.when(F.col("_start"), F.struct(
+        "event_ts", "msg_id", (F.col("_sum") - F.col("value").cast("decimal(38,10)")).alias("b")))
+    based = prefix_max(summed, ["msg_key"], ORDER, base, "_base", "event_ts", inclusive=True)
+    return (based.withColumn("running_total", (F.col("_sum") - F.col("_base.b")).cast("double"))
+            .drop("_prev", "_start", "_sum", "_base"))
 
 
 def keyed_state_ttl(spark: SparkSession, base: str, ttl_seconds: int = 3600) -> DataFrame:
@@ -139,20 +155,20 @@ def event_time_timer(spark: SparkSession, base: str, delay_seconds: int = 60,
     rows = m.select("msg_key", F.col("event_ts").alias("ts"), F.lit(0).alias("_kind"),
                     "msg_id", "running_total")
     # As-of lookup: rows sort before timers of the same time, so a timer sees
-    # every row with event_ts <= fire_ts.
-    w = (Window.partitionBy("msg_key").orderBy("ts", "_kind", "msg_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = rows.unionByName(timers).withColumn(
-        "total", F.last("running_total", ignorenulls=True).over(w))
-    return both.where(F.col("_kind") == 1).select("msg_key", F.col("ts").alias("fire_ts"), "total")
+    # every row with event_ts <= fire_ts; the latest such row carries the total.
+    latest = F.when(F.col("_kind") == 0, F.struct("ts", "msg_id", "running_total"))
+    both = prefix_max(rows.unionByName(timers), ["msg_key"], ["ts", "_kind", "msg_id"],
+                      latest, "_row", "ts", inclusive=True)
+    return both.where(F.col("_kind") == 1).select(
+        "msg_key", F.col("ts").alias("fire_ts"), F.col("_row.running_total").alias("total"))
 
 
 def watermark_late_data(spark: SparkSession, base: str, delay_seconds: int = 3) -> DataFrame:
     """Watermark in publish order (largest event time seen so far minus the
     delay) and whether each message is later than it."""
     m = amount_messages(spark, base)
-    scanned = global_prefix_max_before(m, ["published_at", "msg_id"], "event_ts",
-                                       "published_at")
+    scanned = prefix_max(m, [], ["published_at", "msg_id"], F.col("event_ts"), "_max_before",
+                         "published_at")
     wm = F.col("_max_before") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                                    F.lit(delay_seconds))
     return scanned.select("msg_id", "event_ts", wm.alias("watermark"),
