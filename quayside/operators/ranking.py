@@ -5,9 +5,9 @@ with a window, then keeps the k best of the (at most k x slices) survivors.
 The global top k of a group is always among its slices' top k, so the
 result is exact while a hot group is spread over `slices` tasks.
 
-`global_rank` numbers all rows in one order: rows are range-partitioned on
-the order, numbered within each partition, and each partition adds the row
-count of the partitions before it (a table with one row per partition).
+`global_rank` numbers all rows in one order: rows are grouped into ordered
+buckets of bounded size, numbered within each bucket, and each bucket adds
+the row count of the buckets before it (a table with one row per bucket).
 """
 
 from __future__ import annotations
@@ -31,18 +31,24 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
             .where(F.col(rank_name) <= k))
 
 
-def global_rank(df: DataFrame, order: list[str], partitions: int,
+def global_rank(df: DataFrame, order: list[str], buckets: list[Column],
                 rank_name: str = "rank") -> DataFrame:
-    """Dense 1-based position of every row in the total order `order`."""
-    ranged = (df.repartitionByRange(partitions, *order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: small, ordered once.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                            .alias("_off"))
-    return (numbered.join(offsets, "_part")
+    """1-based position of every row in the total order `order`.
+
+    `buckets` must be a coarsening of the order (rows of a lower bucket come
+    first), e.g. (phase, seq div 65536) for a unique seq: each bucket then
+    holds a bounded number of rows and is numbered by its own window task,
+    and each row adds the row count of all lower buckets, taken from a table
+    with one row per bucket. Every step is deterministic, so re-executed
+    tasks number rows identically."""
+    names = [f"_b{i}" for i in range(len(buckets))]
+    tagged = df.withColumns({n: b for n, b in zip(names, buckets)})
+    local = Window.partitionBy(*names).orderBy(*order)
+    numbered = tagged.withColumn("_local", F.row_number().over(local))
+    counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: small, ordered once.
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets, names)
             .withColumn(rank_name, (F.col("_off") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_off"))
+            .drop(*names, "_local", "_off"))

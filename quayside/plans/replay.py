@@ -44,20 +44,24 @@ def error_log(spark: SparkSession, base: str) -> DataFrame:
         F.col("error_timestamp").alias("updated_at"))
 
 
-def apply_order(changes: DataFrame, partitions: int) -> DataFrame:
+SEQ_BUCKET = 1 << 16
+
+
+def apply_order(changes: DataFrame) -> DataFrame:
     """Snapshot rows first, then live changes, each phase in seq order,
-    numbered from 1 (`applied_rank`)."""
+    numbered from 1 (`applied_rank`). Ranks are computed per block of
+    65,536 consecutive change numbers plus the count of earlier blocks."""
     phased = (changes.select("seq", "op").dropDuplicates(["seq"])
               .withColumn("_phase", F.when(F.col("op") == "r", 0).otherwise(1)))
-    ranked = global_rank(phased, ["_phase", "seq"], partitions, "applied_rank")
+    ranked = global_rank(phased, ["_phase", "seq"],
+                         [F.col("_phase"), F.floor(F.col("seq") / SEQ_BUCKET)], "applied_rank")
     return ranked.select("seq", "op", F.when(F.col("_phase") == 0, "snapshot")
                          .otherwise("stream").alias("phase"), "applied_rank")
 
 
 def snapshot_then_stream(spark: SparkSession, base: str) -> DataFrame:
     """Apply order of every feed: pre-existing rows ahead of later changes."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = [apply_order(read_feed(spark, base, e), partitions)
+    parts = [apply_order(read_feed(spark, base, e))
              .select(F.lit(e.name).alias("table_name"), "*") for e in E.ALL]
     return reduce(DataFrame.unionByName, parts)
 

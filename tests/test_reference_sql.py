@@ -8,7 +8,8 @@ import os
 import duckdb
 import pytest
 
-from quayside.plans import dashboards, ods, views
+from quayside.plans import alerts, analytics, audits, dashboards, ods, replay, views
+from quayside.plans import audits_sql as A
 from quayside.plans import ods_sql as O
 from quayside.plans import views_sql as V
 
@@ -88,3 +89,33 @@ def test_matches_reference_sql(spark, folder, name):
     cols = [d[0] for d in want.description]
     assert got.columns == cols, (got.columns, cols)
     assert rows_of(got.collect()) == rows_of(want.fetchall())
+
+
+MORE = {
+    "foreign_key_orphans": (audits.foreign_key_orphans, A.FOREIGN_KEY_ORPHANS_SQL),
+    "constraint_audit": (audits.constraint_audit, A.CONSTRAINT_AUDIT_SQL),
+    "ingest_throughput": (audits.ingest_throughput, A.INGEST_THROUGHPUT_SQL),
+    "probe_latency": (audits.probe_latency, A.PROBE_LATENCY_SQL),
+    "feed_lateness_report": (audits.feed_lateness_report, A.FEED_LATENESS_SQL),
+    "distinct_rows": (audits.distinct_rows, A.DISTINCT_ROWS_SQL),
+    "top_products_daily": (analytics.top_products_daily, A.TOP_PRODUCTS_DAILY_SQL),
+    "co_purchase_pairs": (analytics.co_purchase_pairs, A.CO_PURCHASE_PAIRS_SQL),
+    "order_line_facts": (analytics.order_line_facts, A.ORDER_LINE_FACTS_SQL),
+    "top2_per_group": (analytics.top2_per_group, A.TOP2_PER_GROUP_SQL),
+    "column_operations": (analytics.column_operations, A.COLUMN_OPERATIONS_SQL),
+    "retractable_aggregate": (analytics.retractable_aggregate, A.RETRACTABLE_AGGREGATE_SQL),
+    "touch_updated_at": (analytics.touch_updated_at, A.TOUCH_UPDATED_AT_SQL),
+    "snapshot_then_stream": (replay.snapshot_then_stream, A.SNAPSHOT_THEN_STREAM_SQL),
+    "error_log": (replay.error_log, A.ERROR_LOG_SQL),
+    "error_spike_alerts": (alerts.error_spike_alerts, A.ERROR_SPIKE_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_match_reference_sql(spark, folder, name):
+    job, sql = MORE[name]
+    got = job(spark, folder)
+    want = duck(folder).execute(sql)
+    cols = [d[0] for d in want.description]
+    assert got.columns == cols, (got.columns, cols)
+    assert rows_of(got.collect()) == rows_of(want.fetchall())
