@@ -34,9 +34,17 @@ def csv_schema(table: str) -> StructType:
     return StructType([f for f in image.fields if f.name != "is_deleted"])
 
 
+# CSV convention of database exports: an unquoted empty field is NULL and a
+# quoted empty field ("") is an empty string. Spark maps a field equal to
+# `nullValue` to NULL and already reads unquoted empty fields as NULL, so the
+# marker is set to a character that never occurs in the data.
+NULL_MARKER = "\u0001"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
             .option("escape", '"').option("enforceSchema", "true")
+            .option("nullValue", NULL_MARKER)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .csv(path))
 
