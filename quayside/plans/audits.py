@@ -81,30 +81,48 @@ def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """rows, nulls, distinct values, min and max (as text) of every column."""
+def column_stats(df: DataFrame, table_name: str) -> DataFrame:
+    """rows, nulls, minimum and maximum (as text) of every column, in one
+    aggregate without distinct counts (so no row expansion)."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in df.columns:
         aggs += [F.count(F.col(c)).alias(f"{c}__nn"),
-                 F.count_distinct(F.col(c)).alias(f"{c}__d"),
                  F.min(F.col(c)).cast("string").alias(f"{c}__min"),
                  F.max(F.col(c)).cast("string").alias(f"{c}__max")]
-    one = df.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"),
                         (F.col("_rows") - F.col(f"{c}__nn")).alias("nulls"),
-                        F.col(f"{c}__d").alias("distinct_values"),
                         F.col(f"{c}__min").alias("min_value"),
                         F.col(f"{c}__max").alias("max_value")) for c in df.columns]
-    return (one.select("_rows", F.inline(F.array(*entries)))
+    return (df.agg(*aggs).select("_rows", F.inline(F.array(*entries)))
             .select(F.lit(table_name).alias("table_name"), "column_name",
-                    F.col("_rows").alias("rows"), "nulls", "distinct_values",
-                    "min_value", "max_value"))
+                    F.col("_rows").alias("rows"), "nulls", "min_value", "max_value"))
+
+
+def column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """Every non-null cell as (table_name, column_name, value); values are
+    compared in a type-preserving text form (floats normalised first)."""
+    cells = [F.struct(F.lit(c).alias("column_name"),
+                      F.col(c).cast("string").alias("value")) for c in df.columns]
+    return (df.select(F.inline(F.array(*cells)))
+            .where(F.col("value").isNotNull())
+            .select(F.lit(table_name).alias("table_name"), "column_name", "value"))
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Column statistics of the six clean tables."""
-    return reduce(DataFrame.unionByName,
-                  [profile(clean(spark, base, e), e.name) for e in E.ALL])
+    """Column statistics of the six clean tables.
+
+    Distinct counts come from one de-duplication of all (table, column,
+    value) cells of the six tables, counted per column; the other statistics
+    from one plain aggregate per table."""
+    tables = {e.name: clean(spark, base, e) for e in E.ALL}
+    stats = reduce(DataFrame.unionByName, [column_stats(df, n) for n, df in tables.items()])
+    cells = reduce(DataFrame.unionByName, [column_values(df, n) for n, df in tables.items()])
+    distinct = (cells.distinct().groupBy("table_name", "column_name")
+                .agg(F.count(F.lit(1)).alias("distinct_values")))
+    return (stats.join(distinct, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "rows", "nulls",
+                    F.coalesce("distinct_values", F.lit(0).cast("long")).alias("distinct_values"),
+                    "min_value", "max_value"))
 
 
 INGEST_SCHEMA = StructType([

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +24,28 @@ from .ods import all_errors, clean
 from .views import DEFAULT_AS_OF, StoredSource, all_view_frames
 
 
-def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Store every view under `store` and publish a manifest; returns it."""
+def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_OF,
+                  parallelism: int = 4) -> DataFrame:
+    """Store every view under `store` and publish a manifest; returns it.
+    Up to `parallelism` tables or views are written at the same time."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = f"{store}/versions/{version}"
-    for e in E.ALL:
-        clean(spark, base, e).write.parquet(f"{root}/tables/{e.name}")
-    all_errors(spark, base).write.parquet(f"{root}/tables/errors")
+    tables = {e.name: clean(spark, base, e) for e in E.ALL}
+    tables["errors"] = all_errors(spark, base)
+    # Independent writes run as concurrent Spark jobs that share the cluster.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(f"{root}/tables/{item[0]}"),
+                      tables.items()))
     src = StoredSource(spark, f"{root}/tables")
-    manifest = []
-    for name, frame in all_view_frames(spark, base, as_of, src).items():
+
+    def store_view(item):
+        name, frame = item
         seen = Observation(name)
         frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/views/{name}")
-        manifest.append((name, int(seen.get["rows"]), f"{root}/views/{name}", str(as_of)))
+        return (name, int(seen.get["rows"]), f"{root}/views/{name}", str(as_of))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        manifest = list(pool.map(store_view, all_view_frames(spark, base, as_of, src).items()))
     published = spark.createDataFrame(
         manifest, "view_name string, row_count bigint, path string, as_of string")
     # The manifest is written last: a refresh is visible only once complete.

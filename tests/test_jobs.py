@@ -126,3 +126,16 @@ def test_feed_scan_reads_only_captured_fields(spark, sf01):
     text = ods.ods_reviews_sync(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "review_comment_message" not in text
     assert os.path.basename(sf01) in text
+
+
+def test_table_profile_matches_direct_statistics(spark, sf001):
+    from quayside.plans import audits
+    got = {(r.table_name, r.column_name): r for r in audits.table_profile(spark, sf001).collect()}
+    for e in E.ALL:
+        df = ods.clean(spark, sf001, e)
+        row = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns],
+                     *[F.count(c).alias(f"n_{c}") for c in df.columns]).first()
+        total = df.count()
+        for c in df.columns:
+            r = got[(e.name, c)]
+            assert (r.rows, r.nulls, r.distinct_values) == (total, total - row[f"n_{c}"], row[c])
