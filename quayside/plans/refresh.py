@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import entities as E
@@ -40,9 +40,10 @@ def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_O
 
     def store_view(item):
         name, frame = item
-        seen = Observation(name)
-        frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/views/{name}")
-        return (name, int(seen.get["rows"]), f"{root}/views/{name}", str(as_of))
+        path = f"{root}/views/{name}"
+        frame.write.parquet(path)
+        # Counting stored Parquet reads only file footers.
+        return (name, spark.read.parquet(path).count(), path, str(as_of))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         manifest = list(pool.map(store_view, all_view_frames(spark, base, as_of, src).items()))
