@@ -106,6 +106,10 @@ class Entity:
     derive: Callable[[Getter], list[tuple[str, Column]]]
     record_key: str
     text_limits: dict[str, int] = field(default_factory=dict)
+    # Optional prefix of the pipeline key to distribute the clean table by,
+    # so it is co-partitioned with tables it joins on that prefix. Only for
+    # keys whose remaining parts take a bounded number of values.
+    partition_key: tuple[str, ...] = ()
 
     @property
     def envelope_schema(self) -> StructType:
@@ -243,6 +247,9 @@ PAYMENTS = Entity(
     ],
     record_key="order_id",
     text_limits={"order_id": 50, "payment_type": 20},
+    # At most four valid payment types per order: partitioning by order_id
+    # alone cannot concentrate more rows than the orders table does.
+    partition_key=("order_id",),
 )
 
 REVIEWS = Entity(

@@ -114,12 +114,20 @@ def change_events(judged_changes: DataFrame, entity: Entity, carry=()) -> DataFr
 
 def latest_state(events: DataFrame, entity: Entity) -> DataFrame:
     """Reduce events to the current table: per key, the event with the
-    largest (seq, kind); keys whose last event is a tombstone have no row."""
+    largest (seq, kind); keys whose last event is a tombstone have no row.
+
+    The key columns are the grouping columns themselves, so the result keeps
+    the aggregate's hash partitioning and a later join on the key needs no
+    further shuffle. An entity with a `partition_key` is first distributed
+    by that prefix of its key, so it lines up with tables keyed by it."""
     keys = list(entity.pipeline_key)
+    if entity.partition_key:
+        events = events.repartition(*entity.partition_key)
     last = (events.groupBy(*keys)
             .agg(F.max_by(F.struct("kind", "row"), F.struct("seq", "kind")).alias("last")))
     return (last.where(F.col("last.kind") == UPSERT)
-            .select(*[F.col(f"last.row.{c}").alias(c) for c in entity.clean_columns]))
+            .select(*[F.col(c) if c in keys else F.col(f"last.row.{c}").alias(c)
+                      for c in entity.clean_columns]))
 
 
 def clean_table(changes: DataFrame, entity: Entity) -> DataFrame:
