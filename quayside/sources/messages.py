@@ -61,16 +61,20 @@ def distinct_messages(msgs: DataFrame) -> DataFrame:
     return msgs.dropDuplicates(["msg_id"])
 
 
+def parsed(msgs: DataFrame) -> DataFrame:
+    """Adds the parsed payload `v` (NULL when the payload is not well-formed
+    JSON) and `is_object`."""
+    return (msgs.withColumn("v", F.try_parse_json("payload"))
+            .withColumn("is_object",
+                        F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"),
+                                   F.lit(False))))
+
+
 def json_messages(spark: SparkSession, base: str) -> DataFrame:
     """Distinct JSON-topic messages with the parsed payload `v` (NULL when the
     payload is not well-formed) and `is_object`."""
     msgs = read_messages(spark, base).where(F.col("topic") == JSON_TOPIC)
-    v = F.try_parse_json("payload")
-    return (distinct_messages(msgs)
-            .withColumn("v", v)
-            .withColumn("is_object",
-                        F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"),
-                                   F.lit(False))))
+    return parsed(distinct_messages(msgs))
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -107,10 +111,15 @@ def amount_messages(spark: SparkSession, base: str) -> DataFrame:
     msg_id, a well-formed object whose amount is a JSON number, non-null key
     and event time. Columns: msg_id, msg_key, event_ts, published_at, value,
     qty (a JSON integer or NULL)."""
-    m = json_messages(spark, base)
+    return usable_amounts(json_messages(spark, base))
+
+
+def usable_amounts(m: DataFrame, carry=()) -> DataFrame:
+    """The usable amount rows of parsed JSON messages (batch or stream),
+    keeping the `carry` columns."""
     return (m.where(F.col("is_object") & F.col("msg_key").isNotNull()
                     & F.col("event_ts").isNotNull())
-            .select("msg_id", "msg_key", "event_ts", "published_at",
+            .select("msg_id", "msg_key", "event_ts", "published_at", *carry,
                     json_number(F.col("v"), "$.amount").alias("value"),
                     json_integer(F.col("v"), "$.qty", "long").alias("qty"))
             .where(F.col("value").isNotNull()))
