@@ -64,3 +64,33 @@ def stored_window_totals(spark: SparkSession, store: str) -> DataFrame:
                          F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                          F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                          F.col("r.cnt").alias("cnt"), F.col("r.total").cast("double").alias("total"))
+
+
+def start_grouped_count_max(messages: DataFrame, store: str, checkpoint: str,
+                            lateness: str = LATENESS):
+    """Continuously updated message count and largest numeric amount per
+    message key. Copies are recognised within a watermark on the publish time
+    (never late, as the topic is read in publish order); every batch writes
+    the keys it changed."""
+    from ..sources.messages import json_number
+
+    timed = (messages.where((F.col("topic") == JSON_TOPIC) & F.col("msg_key").isNotNull())
+             .withColumn("_pub", F.col("published_at").cast("timestamp"))
+             .withWatermark("_pub", lateness)
+             .dropDuplicatesWithinWatermark(["msg_id"]))
+    counts = (parsed(timed).groupBy("msg_key")
+              .agg(F.count(F.lit(1)).alias("messages"),
+                   F.max(json_number(F.col("v"), "$.amount")).alias("max_amount")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def stored_grouped_count_max(spark: SparkSession, store: str) -> DataFrame:
+    rows = spark.read.parquet(store)
+    return (rows.groupBy("msg_key")
+            .agg(F.max_by(F.struct("messages", "max_amount"), "batch_id").alias("r"))
+            .select("msg_key", "r.messages", "r.max_amount"))
