@@ -167,8 +167,10 @@ def watermark_late_data(spark: SparkSession, base: str, delay_seconds: int = 3)
     """Watermark in publish order (largest event time seen so far minus the
     delay) and whether each message is later than it."""
     m = amount_messages(spark, base)
+    # A global scan: minute buckets keep a burst of publishing spread over
+    # many tasks; the per-bucket table has one row per minute of the span.
     scanned = prefix_max(m, [], ["published_at", "msg_id"], F.col("event_ts"), "_max_before",
-                         "published_at")
+                         "published_at", bucket="minute")
     wm = F.col("_max_before") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                                    F.lit(delay_seconds))
     return scanned.select("msg_id", "event_ts", wm.alias("watermark"),

@@ -31,14 +31,19 @@ def error_log(spark: SparkSession, base: str) -> DataFrame:
                  .agg(F.max("seq").alias("_last_valid")))
         parts.append(errors.join(fixed, "record_id", "left"))
     rows = reduce(DataFrame.unionByName, parts)
+    # Errors of a record are numbered per record; errors without a record id
+    # all have retry count 0 and are kept out of the window (they would all
+    # share one window partition).
     earlier = Window.partitionBy("table_name", "record_id").orderBy("seq")
-    retry = F.when(F.col("record_id").isNull(), F.lit(0)).otherwise(
-        F.row_number().over(earlier) - 1)
+    keyed = rows.where(F.col("record_id").isNotNull()).withColumn(
+        "_retry", F.row_number().over(earlier) - 1)
+    unkeyed = rows.where(F.col("record_id").isNull()).withColumn("_retry", F.lit(0))
+    rows = keyed.unionByName(unkeyed)
     error_id = F.md5(F.concat_ws(":", "table_name", F.coalesce("record_id", F.lit("")),
                                  F.col("seq").cast("string")))
     return rows.select(
         error_id.alias("error_id"), "table_name", "record_id", "error_type", "error_message",
-        "error_timestamp", retry.cast("int").alias("retry_count"),
+        "error_timestamp", F.col("_retry").cast("int").alias("retry_count"),
         F.coalesce(F.col("_last_valid") > F.col("seq"), F.lit(False)).alias("is_resolved"),
         F.lit(False).alias("is_deleted"), F.col("error_timestamp").alias("created_at"),
         F.col("error_timestamp").alias("updated_at"))
