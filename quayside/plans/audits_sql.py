@@ -268,3 +268,29 @@ c AS (SELECT h.table_name, h.alert_hour, count(e.error_timestamp) AS errors_24h
         AND e.error_timestamp >= h.alert_hour - INTERVAL 24 HOUR AND e.error_timestamp < h.alert_hour
       GROUP BY 1, 2)
 SELECT table_name, alert_hour, errors_24h FROM c WHERE errors_24h > 20"""
+
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH {LIVE_CTES},
+d AS (SELECT o.customer_id, o.delivery_delay_days,
+             o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+      FROM lo o WHERE o.order_delivered_customer_date IS NOT NULL
+                  AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT c.state_region, count(*) AS delivered_orders,
+  count(*) FILTER (WHERE late) AS late_orders,
+  ((2 * 10000 * count(*) FILTER (WHERE late) + count(*)) // (2 * count(*))) / 100.0
+    AS late_rate_percent,
+  (CASE WHEN sum(delivery_delay_days) < 0
+        THEN -((2 * 100 * -sum(delivery_delay_days) + count(*)) // (2 * count(*)))
+        ELSE (2 * 100 * sum(delivery_delay_days) + count(*)) // (2 * count(*)) END) / 100.0
+    AS avg_delay_days
+FROM d LEFT JOIN lc c ON d.customer_id = c.customer_id GROUP BY c.state_region"""
+
+CUSTOMER_REPEAT_RATE_SQL = f"""
+WITH {LIVE_CTES},
+p AS (SELECT c.customer_unique_id, c.state_region, count(*) AS n
+      FROM lo o JOIN lc c ON o.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT state_region, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+  ((2 * 10000 * count(*) FILTER (WHERE n >= 2) + count(*)) // (2 * count(*))) / 100.0
+    AS repeat_rate_percent
+FROM p GROUP BY state_region"""

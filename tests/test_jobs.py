@@ -139,3 +139,16 @@ def test_table_profile_matches_direct_statistics(spark, sf001):
         for c in df.columns:
             r = got[(e.name, c)]
             assert (r.rows, r.nulls, r.distinct_values) == (total, total - row[f"n_{c}"], row[c])
+
+
+def test_catalog_bootstrap_is_idempotent(spark, sf001, tmp_path):
+    from quayside.plans import catalog
+    first = catalog.catalog_bootstrap(spark, sf001, str(tmp_path)).collect()
+    again = catalog.catalog_bootstrap(spark, sf001, str(tmp_path)).collect()
+    assert sorted(first) == sorted(again)
+    tables = {(r.database, r.table) for r in first}
+    assert len(tables) == 12
+    orders_cols = [r.column for r in first if r.table == "ods_orders"]
+    assert orders_cols == E.ORDERS.clean_columns
+    n = spark.table("ods_clean.ods_orders").count()
+    assert n == ods.ods_orders_sync(spark, sf001).count()

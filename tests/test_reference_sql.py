@@ -108,6 +108,9 @@ MORE = {
     "snapshot_then_stream": (replay.snapshot_then_stream, A.SNAPSHOT_THEN_STREAM_SQL),
     "error_log": (replay.error_log, A.ERROR_LOG_SQL),
     "error_spike_alerts": (alerts.error_spike_alerts, A.ERROR_SPIKE_ALERTS_SQL),
+    "delivery_performance_by_region": (analytics.delivery_performance_by_region,
+                                       A.DELIVERY_PERFORMANCE_SQL),
+    "customer_repeat_rate": (analytics.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
 }
 
 
