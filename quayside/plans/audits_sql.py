@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits, analyst queries and
+"""DuckDB statements of the audits, analyst queries and
 apply-order jobs whose results are exact. Used by the tests as independent
 statements of what the Spark jobs return."""
 

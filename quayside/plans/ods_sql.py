@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clean, error and unrouted tables.
+"""DuckDB statements of the clean, error and unrouted tables.
 
 Each statement reads the change feeds as tables named after them and states
 the result independently of the Spark plan: every change is replayed as a

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the seventeen views and the dashboard
+"""DuckDB statements of the seventeen views and the dashboard
 cards, built on the clean-table statements of `ods_sql`. Money is summed in
 integer cents and rounded half up with integer arithmetic, as the Spark
 jobs do; the as_of of the cards is 2024-01-30 23:59:59."""
