@@ -294,3 +294,22 @@ SELECT state_region, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS re
   ((2 * 10000 * count(*) FILTER (WHERE n >= 2) + count(*)) // (2 * count(*))) / 100.0
     AS repeat_rate_percent
 FROM p GROUP BY state_region"""
+
+
+# Words: maximal runs of characters other than ASCII white space.
+REVIEW_WORD_COUNT_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (seq) "after".review_comment_message AS msg FROM review_feed
+           WHERE op IN ('c', 'r') AND "after".review_comment_message IS NOT NULL ORDER BY seq),
+w AS (SELECT unnest(regexp_split_to_array(msg, '[ \t\n\r\f\x0B]+')) AS word FROM m)
+SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word"""
+
+UDTF_LATERAL_JOIN_SQL = r"""
+WITH t AS (SELECT DISTINCT ON (seq) seq, "after".review_id AS review_id,
+                  "after".review_comment_title AS title
+           FROM review_feed WHERE "after".review_comment_title IS NOT NULL ORDER BY seq),
+parts AS (SELECT seq, review_id,
+                 list_filter(regexp_split_to_array(title, '[ \t\n\r\f\x0B]+'), lambda x: x <> '')
+                   AS words FROM t),
+w AS (SELECT seq, review_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS position
+      FROM parts)
+SELECT seq, review_id, position::INT AS position, word FROM w"""

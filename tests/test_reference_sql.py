@@ -111,6 +111,8 @@ MORE = {
     "delivery_performance_by_region": (analytics.delivery_performance_by_region,
                                        A.DELIVERY_PERFORMANCE_SQL),
     "customer_repeat_rate": (analytics.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
+    "review_word_count": (analytics.review_word_count, A.REVIEW_WORD_COUNT_SQL),
+    "udtf_lateral_join": (analytics.udtf_lateral_join, A.UDTF_LATERAL_JOIN_SQL),
 }
 
 
