@@ -124,3 +124,10 @@ def test_more_match_reference_sql(spark, folder, name):
     cols = [d[0] for d in want.description]
     assert got.columns == cols, (got.columns, cols)
     assert rows_of(got.collect()) == rows_of(want.fetchall())
+
+
+def test_co_purchase_grid_path_matches(spark, folder):
+    """Every order with more than one kept product takes the sliced grid."""
+    got = analytics.co_purchase_pairs(spark, folder, big_order=1, slices=3)
+    want = duck(folder).execute(A.CO_PURCHASE_PAIRS_SQL)
+    assert rows_of(got.collect()) == rows_of(want.fetchall())
