@@ -15,7 +15,8 @@ unrouted rows), each written with overwrite, followed by a commit marker:
   handling and writes cost the size of the batch, not of the table.
 
 A periodic `compact` folds committed batches into a snapshot (tombstones
-kept, so a late change cannot revive a deleted row) to bound read cost.
+kept, so a late change cannot revive a deleted row); readers then take the
+newest snapshot plus the batches after it, which bounds read cost.
 """
 
 from __future__ import annotations
@@ -107,21 +108,39 @@ def start_entity_stream(spark: SparkSession, entity: Entity, source: str, store_
     return writer.start()
 
 
-def _committed(spark: SparkSession, store: EntityStore, kind: str, schema) -> DataFrame:
+def _committed_ids(spark: SparkSession, store: EntityStore) -> DataFrame:
+    return (spark.read.schema("committed_batch long, batch_id long")
+            .parquet(store.folder("commits")).select("batch_id").distinct())
+
+
+def _committed(spark: SparkSession, store: EntityStore, kind: str, schema,
+               after_batch: int = -1) -> DataFrame:
     if not path_exists(spark, store.folder("commits")):
         return spark.createDataFrame([], schema)
-    commits = (spark.read.schema("committed_batch long, batch_id long")
-               .parquet(store.folder("commits")).select("batch_id").distinct())
+    commits = _committed_ids(spark, store).where(F.col("batch_id") > after_batch)
     rows = spark.read.schema(schema.add("batch_id", "long")).parquet(store.folder(kind))
     return rows.join(commits, "batch_id", "left_semi").drop("batch_id")
 
 
+def latest_snapshot(spark: SparkSession, store: EntityStore) -> int:
+    """Last batch id folded into the newest committed snapshot, or -1."""
+    marks = store.folder("snapshot_commits")
+    if not path_exists(spark, marks):
+        return -1
+    row = spark.read.schema("folded long, upto long").parquet(marks).agg(F.max("upto")).first()
+    return -1 if row[0] is None else int(row[0])
+
+
 def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+    """Events of the newest committed snapshot plus all committed batches
+    after it."""
     store = EntityStore(root, entity)
-    events = _committed(spark, store, "events", event_schema(spark, entity))
-    snapshot = store.folder("snapshot")
-    if path_exists(spark, snapshot):
-        events = events.unionByName(spark.read.parquet(snapshot))
+    upto = latest_snapshot(spark, store)
+    events = _committed(spark, store, "events", event_schema(spark, entity), after_batch=upto)
+    if upto >= 0:
+        snapshot = spark.read.schema(event_schema(spark, entity)).parquet(
+            f"{store.folder('snapshots')}/upto={upto}")
+        events = events.unionByName(snapshot)
     return events
 
 
@@ -151,12 +170,37 @@ def stored_unrouted(spark: SparkSession, root: str, entity: Entity) -> DataFrame
     return rows.dropDuplicates(["seq"])
 
 
-def compact(spark: SparkSession, root: str, entity: Entity, target: str) -> None:
-    """Fold all committed events into one latest event per key (tombstones
-    included) written to `target`, a new folder a reader can switch to."""
-    events = stored_events(spark, root, entity)
+def compact(spark: SparkSession, root: str, entity: Entity) -> int:
+    """Fold the newest snapshot and all committed batches into a new snapshot
+    holding one latest event per key (tombstones kept, so a late change cannot
+    revive a deleted row). The snapshot becomes visible through its marker
+    only once written; readers then skip the batches it folded. Returns the
+    last folded batch id (-1 when nothing is committed)."""
+    store = EntityStore(root, entity)
+    if not path_exists(spark, store.folder("commits")):
+        return -1
+    upto = _committed_ids(spark, store).agg(F.max("batch_id")).first()[0]
+    if upto is None or upto <= latest_snapshot(spark, store):
+        return latest_snapshot(spark, store)
     keys = list(entity.pipeline_key)
+    events = _folded_events(spark, store, entity, latest_snapshot(spark, store), upto)
     last = (events.groupBy(*keys)
             .agg(F.max_by(F.struct("seq", "kind", "row"), F.struct("seq", "kind")).alias("e"))
             .select(*keys, "e.seq", "e.kind", "e.row"))
-    last.write.parquet(target)
+    last.write.mode("overwrite").parquet(f"{store.folder('snapshots')}/upto={upto}")
+    spark.createDataFrame([(upto,)], "folded long").write.mode("overwrite").parquet(
+        f"{store.folder('snapshot_commits')}/upto={upto}")
+    return upto
+
+
+def _folded_events(spark: SparkSession, store: EntityStore, entity: Entity,
+                   after: int, upto: int) -> DataFrame:
+    schema = event_schema(spark, entity)
+    commits = _committed_ids(spark, store).where(
+        (F.col("batch_id") > after) & (F.col("batch_id") <= upto))
+    rows = spark.read.schema(schema.add("batch_id", "long")).parquet(store.folder("events"))
+    batches = rows.join(commits, "batch_id", "left_semi").drop("batch_id")
+    if after >= 0:
+        batches = batches.unionByName(spark.read.schema(event_schema(spark, entity)).parquet(
+            f"{store.folder('snapshots')}/upto={after}"))
+    return batches

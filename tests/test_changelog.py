@@ -164,3 +164,27 @@ def test_review_categories(spark, score, category, positive):
     after = image(E.REVIEWS, review_id="r", order_id="o", review_score=score)
     clean, _, _ = run(spark, E.REVIEWS, [change(1, "c", after=after)])
     assert (clean[0].review_category, clean[0].is_positive_review) == (category, positive)
+
+
+def test_stream_store_with_compaction_equals_batch(spark, tmp_path):
+    from quayside.streaming import pipeline as sp
+    root = str(tmp_path / "store")
+    store = sp.EntityStore(root, E.ORDERS)
+    batches = [
+        [change(1, "c", after=order("a")), change(2, "c", after=order("b"))],
+        [change(3, "u", before=order("a"), after=order("a", status="shipped")),
+         change(4, "c", after=order("c", cid=None))],
+        [change(5, "d", before=order("b")), change(6, "c", after=order("d", status=None))],
+    ]
+    everything = []
+    for i, rows in enumerate(batches):
+        sp.write_batch(feed(spark, E.ORDERS, rows), i, store)
+        everything += rows
+        if i == 1:
+            assert sp.compact(spark, root, E.ORDERS) == 1
+    sp.write_batch(feed(spark, E.ORDERS, batches[0]), 3, store)   # redelivered, late
+    got = sorted(map(tuple, sp.stored_clean(spark, root, E.ORDERS).collect()))
+    want = sorted(map(tuple, cl.clean_table(feed(spark, E.ORDERS, everything), E.ORDERS).collect()))
+    assert got == want and {r[0] for r in got} == {"a"}
+    assert sorted(r.seq for r in sp.stored_errors(spark, root, E.ORDERS).collect()) == [4]
+    assert sorted(r.seq for r in sp.stored_unrouted(spark, root, E.ORDERS).collect()) == [6]
