@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,24 @@ def read_view(spark: SparkSession, store: str, view_name: str) -> DataFrame:
     return spark.read.parquet(row["path"])
 
 
+class StoredViews:
+    """Views of the newest complete refresh in `store`, for the dashboard
+    cards (`dashboards.*(..., views=StoredViews(spark, store))`). The error
+    views are stored per entity and read back as their union."""
+
+    PER_ENTITY = {"mv_error_trends": "error_trends", "mv_error_summary": "error_summary"}
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.spark, self.store = spark, store
+
+    def view(self, name: str) -> DataFrame:
+        if name in self.PER_ENTITY:
+            kind = self.PER_ENTITY[name]
+            parts = [read_view(self.spark, self.store, f"mv_{e.name}_{kind}") for e in E.ALL]
+            return reduce(DataFrame.unionByName, parts)
+        return read_view(self.spark, self.store, name)
+
+
 def view_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                  store: str | None = None) -> DataFrame:
     """Refresh all views at one as_of; one row per stored view and its rows."""

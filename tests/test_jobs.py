@@ -152,3 +152,20 @@ def test_catalog_bootstrap_is_idempotent(spark, sf001, tmp_path):
     assert orders_cols == E.ORDERS.clean_columns
     n = spark.table("ods_clean.ods_orders").count()
     assert n == ods.ods_orders_sync(spark, sf001).count()
+
+
+def test_cards_read_stored_views_like_computed_ones(spark, sf001, tmp_path):
+    from quayside.plans import dashboards as d
+    from quayside.plans import refresh
+    store = str(tmp_path / "views")
+    refresh.refresh_views(spark, sf001, store)
+    stored = refresh.StoredViews(spark, store)
+    cards = [d.dash_daily_orders, d.dash_daily_revenue, d.dash_top_categories,
+             d.dash_late_delivery_rate, d.dash_cancellation_rate, d.dash_status_distribution,
+             d.dash_customer_segments, d.dash_category_revenue, d.dash_weekday_pattern,
+             d.dash_payment_share, d.dq_daily_errors, d.dq_errors_by_table,
+             d.dq_recent_messages, d.dq_success_rate]
+    for card in cards:
+        want = card(spark, sf001).collect()
+        got = card(spark, sf001, views=stored).collect()
+        assert got == want, card.__name__
