@@ -169,3 +169,24 @@ def test_cards_read_stored_views_like_computed_ones(spark, sf001, tmp_path):
         want = card(spark, sf001).collect()
         got = card(spark, sf001, views=stored).collect()
         assert got == want, card.__name__
+
+
+def test_approximate_queries_within_their_bounds(spark, sf01):
+    orders = ods.live_clean(spark, sf01, E.ORDERS)
+    exact = {r.d: r.n for r in orders.groupBy(F.to_date("order_purchase_timestamp").alias("d"))
+             .agg(F.count_distinct("customer_id").alias("n")).collect()}
+    got = analytics.approx_daily_unique_customers(spark, sf01).collect()
+    assert {r.order_date for r in got} == set(exact)
+    assert all(abs(r.approx_customers - exact[r.order_date]) <= 0.05 * exact[r.order_date]
+               for r in got)
+    values = {}
+    for r in ods.live_clean(spark, sf01, E.PAYMENTS).collect():
+        values.setdefault(r.payment_type, []).append(r.payment_value)
+    for r in analytics.approx_payment_quantiles(spark, sf01).collect():
+        v = sorted(values[r.payment_type])
+        n = len(v)
+        assert r.n == n
+        for q, got_value in ((0.5, r.p50), (0.95, r.p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(v) if x == got_value]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
