@@ -31,6 +31,26 @@ def stream_feed(spark: SparkSession, path: str, entity: Entity,
     return reader.parquet(path)
 
 
+CORRUPT = "_corrupt_record"
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def json_feed_reader(spark: SparkSession, entity: Entity, streaming: bool = False):
+    """Reader for change files in JSON lines with the declared envelope
+    schema. A malformed line does not fail the job: its fields are NULL and
+    its text is kept in `_corrupt_record`, so it can be quarantined."""
+    schema = entity.envelope_schema.add(CORRUPT, StringType())
+    reader = spark.readStream if streaming else spark.read
+    return (reader.schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("timestampNTZFormat", ISO_MICROS))
+
+
+def read_json_feed(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """Batch read of JSON-lines change files (see `json_feed_reader`)."""
+    return json_feed_reader(spark, entity).json(path)
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change number; redelivered copies are identical."""
     return changes.dropDuplicates(["seq"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside import entities as E
 from quayside.operators import changelog as cl
@@ -188,3 +189,21 @@ def test_stream_store_with_compaction_equals_batch(spark, tmp_path):
     assert got == want and {r[0] for r in got} == {"a"}
     assert sorted(r.seq for r in sp.stored_errors(spark, root, E.ORDERS).collect()) == [4]
     assert sorted(r.seq for r in sp.stored_unrouted(spark, root, E.ORDERS).collect()) == [6]
+
+
+def test_json_feed_keeps_malformed_lines_aside(spark, tmp_path):
+    from quayside.sources.feeds import CORRUPT, ISO_MICROS, read_json_feed
+    rows = [change(1, "c", after=order("a")),
+            change(2, "u", before=order("a"), after=order("a", status="shipped"))]
+    path = str(tmp_path / "feed")
+    feed(spark, E.ORDERS, rows).write.option("timestampNTZFormat", ISO_MICROS).json(path)
+    # A deliberately cut-off line, made up for the test.
+    with open(tmp_path / "feed" / "broken.json", "w") as fh:
+        fh.write('{"seq": 3, "op": "c", "after": {"order_id": "b"\n')
+    back = read_json_feed(spark, path, E.ORDERS).cache()
+    good = back.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    assert sorted(map(tuple, good.collect())) == sorted(map(tuple, feed(spark, E.ORDERS, rows).collect()))
+    assert [r[CORRUPT] for r in back.where(F.col(CORRUPT).isNotNull()).collect()] == [
+        '{"seq": 3, "op": "c", "after": {"order_id": "b"']
+    assert [(r.order_id, r.order_status) for r in cl.clean_table(good, E.ORDERS).collect()] == [
+        ("a", "shipped")]
