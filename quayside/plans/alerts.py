@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefns import floor_to
 from .views import live_errors
 
 THRESHOLD = 20
@@ -26,10 +25,18 @@ def spike_counts(errors: DataFrame, span: str = "24 hours", step: str = "1 hour"
             .select("table_name", F.col("w.end").alias("alert_hour"), "errors_24h"))
 
 
-def alerts_from_counts(counts: DataFrame, errors: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    bounds = errors.groupBy("table_name").agg(
-        floor_to("hour", F.min("error_timestamp")).alias("_first"),
-        (floor_to("hour", F.max("error_timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_last"))
+def alerts_from_counts(counts: DataFrame, threshold: int = THRESHOLD,
+                       span_hours: int = 24) -> DataFrame:
+    """Hours with more than `threshold` errors in the trailing window, from
+    the hour of an entity's first error to the hour after its last.
+
+    Both bounds follow from the windows themselves: the first window holding
+    an error ends one hour after that error's hour, and the last one ends
+    `span_hours` after the last error's hour."""
+    bounds = counts.groupBy("table_name").agg(
+        (F.min("alert_hour") - F.expr("INTERVAL 1 HOUR")).alias("_first"),
+        (F.max("alert_hour") - F.make_dt_interval(F.lit(0), F.lit(span_hours - 1)))
+        .alias("_last"))
     return (counts.where(F.col("errors_24h") > threshold)
             .join(bounds, "table_name")
             .where((F.col("alert_hour") >= F.col("_first")) & (F.col("alert_hour") <= F.col("_last")))
@@ -39,4 +46,4 @@ def alerts_from_counts(counts: DataFrame, errors: DataFrame, threshold: int = TH
 def error_spike_alerts(spark: SparkSession, base: str, threshold: int = THRESHOLD) -> DataFrame:
     """Hours at which an entity had more than `threshold` errors in 24 hours."""
     errors = live_errors(spark, base).select("table_name", "error_timestamp")
-    return alerts_from_counts(spike_counts(errors), errors, threshold)
+    return alerts_from_counts(spike_counts(errors), threshold)

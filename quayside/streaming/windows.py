@@ -94,3 +94,38 @@ def stored_grouped_count_max(spark: SparkSession, store: str) -> DataFrame:
     return (rows.groupBy("msg_key")
             .agg(F.max_by(F.struct("messages", "max_amount"), "batch_id").alias("r"))
             .select("msg_key", "r.messages", "r.max_amount"))
+
+
+ERROR_LATENESS = "4 days"
+
+
+def start_error_spike_counts(errors: DataFrame, store: str, checkpoint: str,
+                             lateness: str = ERROR_LATENESS):
+    """Trailing 24-hour error counts per entity, ending on every hour, from a
+    stream of error rows (table_name, seq, error_timestamp, is_deleted).
+    Changes reach the feeds up to three days after their time, so the
+    watermark trails by more than that and no error is dropped; windows the
+    watermark has passed leave the state. Changed windows are written per
+    batch (update mode)."""
+    from ..plans.alerts import spike_counts
+
+    timed = (errors.where(F.col("is_deleted") == F.lit(False))
+             .withColumn("_et", F.col("error_timestamp").cast("timestamp"))
+             .withWatermark("_et", lateness)
+             .dropDuplicatesWithinWatermark(["table_name", "seq"]))
+    counts = spike_counts(timed.select("table_name", F.col("_et").alias("error_timestamp")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def stored_spike_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Latest count of every (entity, window end) written to `store`."""
+    rows = spark.read.parquet(store)
+    return (rows.groupBy("table_name", "alert_hour")
+            .agg(F.max_by("errors_24h", "batch_id").alias("errors_24h"))
+            .select("table_name", F.col("alert_hour").cast("timestamp_ntz").alias("alert_hour"),
+                    "errors_24h"))
