@@ -135,15 +135,16 @@ def clean_table(changes: DataFrame, entity: Entity) -> DataFrame:
     return latest_state(change_events(judged(changes, entity), entity), entity)
 
 
-def error_rows(judged_changes: DataFrame, entity: Entity) -> DataFrame:
+def error_rows(judged_changes: DataFrame, entity: Entity, distinct: bool = True) -> DataFrame:
     """Rejected after images as the entity's error table holds them: the
-    captured columns plus error columns, one row per distinct seq."""
+    captured columns plus error columns, one row per distinct seq (pass
+    `distinct=False` when the caller de-duplicates a union of tables)."""
     c = image_getter("after")
     raw = F.to_json(F.struct(
         F.coalesce(c(entity.record_key), F.lit("null")).alias(entity.record_key)))
     rejected = judged_changes.where(
         (F.col("after_verdict") == "error") & (F.col("op") != "d"))
-    return (rejected
+    rows = (rejected
             .select(F.lit(entity.name).alias("table_name"), "seq",
                     *[c(name).alias(name) for name in entity.captured],
                     F.lit(ERROR_TYPE).alias("error_type"),
@@ -152,8 +153,8 @@ def error_rows(judged_changes: DataFrame, entity: Entity) -> DataFrame:
                     raw.alias("raw_data"),
                     F.lit(False).alias("is_deleted"),
                     F.col("change_ts").alias("created_at"),
-                    F.col("change_ts").alias("updated_at"))
-            .dropDuplicates(["seq"]))
+                    F.col("change_ts").alias("updated_at")))
+    return rows.dropDuplicates(["seq"]) if distinct else rows
 
 
 def unrouted_rows(judged_changes: DataFrame, entity: Entity) -> DataFrame:

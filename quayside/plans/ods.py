@@ -68,9 +68,11 @@ def entity_errors(spark: SparkSession, base: str, entity: E.Entity) -> DataFrame
 
 
 def all_errors(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of the six error tables in the common error columns."""
-    parts = [entity_errors(spark, base, e).select(*cl.ERROR_COLUMNS) for e in E.ALL]
-    return reduce(DataFrame.unionByName, parts)
+    """Rows of the six error tables in the common error columns. Redelivered
+    copies are removed once over the union (one shuffle, not six)."""
+    parts = [cl.error_rows(cl.judged(read_feed(spark, base, e), e), e, distinct=False)
+             .select(*cl.ERROR_COLUMNS) for e in E.ALL]
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["table_name", "seq"])
 
 
 def ods_error_tables(spark: SparkSession, base: str) -> DataFrame:
