@@ -8,6 +8,7 @@ grade the end-to-end latency probe and report how late the feeds arrive.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
 
 from ..functions.timefns import floor_to
 from .. import entities as E
-from ..session import read_table
+from ..session import read_table, run_folder
 from ..sources.feeds import read_feed, read_sellers, source_state
 from .ods import clean
 
@@ -108,13 +109,18 @@ def column_values(df: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "column_name", "value"))
 
 
-def table_profile(spark: SparkSession, base: str) -> DataFrame:
+def table_profile(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Column statistics of the six clean tables.
 
-    Distinct counts come from one de-duplication of all (table, column,
-    value) cells of the six tables, counted per column; the other statistics
-    from one plain aggregate per table."""
-    tables = {e.name: clean(spark, base, e) for e in E.ALL}
+    The clean tables are stored once in a fresh folder (written concurrently),
+    so the two passes below read them instead of repeating the key
+    reductions. Distinct counts come from one de-duplication of all (table,
+    column, value) cells, counted per column; the other statistics from one
+    plain aggregate per table."""
+    store = store or run_folder(spark, "table_profile")
+    with ThreadPoolExecutor(max_workers=len(E.ALL)) as pool:
+        list(pool.map(lambda e: clean(spark, base, e).write.parquet(f"{store}/{e.name}"), E.ALL))
+    tables = {e.name: spark.read.parquet(f"{store}/{e.name}") for e in E.ALL}
     stats = reduce(DataFrame.unionByName, [column_stats(df, n) for n, df in tables.items()])
     cells = reduce(DataFrame.unionByName, [column_values(df, n) for n, df in tables.items()])
     distinct = (cells.distinct().groupBy("table_name", "column_name")
