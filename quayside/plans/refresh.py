@@ -26,7 +26,7 @@ from .views import DEFAULT_AS_OF, StoredSource, all_view_frames
 
 
 def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_OF,
-                  parallelism: int = 4) -> DataFrame:
+                  parallelism: int = 8) -> DataFrame:
     """Store every view under `store` and publish a manifest; returns it.
     Up to `parallelism` tables or views are written at the same time."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
