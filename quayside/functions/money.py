@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def to_cents(col: Column) -> Column:
-    """Whole cents of a money amount held as a double."""
-    return F.round(col * 100).cast("long")
+    """Cents of a money amount held as a double, rounded half up from the
+    decimal value the double stands for (1.005 gives 101, not the 100 that
+    rounding its binary value would give). NaN gives NULL."""
+    return F.round(col.try_cast("decimal(38,10)") * 100, 0).cast("long")
 
 
 def floor_div(num: Column, den: Column) -> Column:

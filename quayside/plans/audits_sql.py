@@ -185,7 +185,7 @@ FROM products_c WHERE category_group = 'Electronics'"""
 
 RETRACTABLE_AGGREGATE_SQL = f"""
 WITH {LIVE_CTES}
-SELECT payment_type, count(*) AS cnt, sum(round(payment_value * 100)::BIGINT) / 100.0 AS total
+SELECT payment_type, count(*) AS cnt, sum(round(CAST(payment_value AS DECIMAL(38,10)) * 100)::BIGINT) / 100.0 AS total
 FROM payments_c GROUP BY payment_type"""
 
 TOUCH_UPDATED_AT_SQL = """

@@ -17,14 +17,14 @@ products_c AS ({PRODUCTS_CLEAN_SQL}),
 customers_c AS ({CUSTOMERS_CLEAN_SQL}),
 pairs AS (
   SELECT o.*, p.payment_type, p.payment_value,
-         round(p.payment_value * 100)::BIGINT AS cents
+         round(CAST(p.payment_value AS DECIMAL(38,10)) * 100)::BIGINT AS cents
   FROM orders_c o JOIN payments_c p ON o.order_id = p.order_id
   WHERE o.is_deleted = false AND p.is_deleted = false),
 lines AS (
   SELECT i.order_id, i.product_id, i.price, i.freight_value, o.customer_id,
          o.order_purchase_timestamp, pr.product_category_name, pr.category_group,
-         round(i.price * 100)::BIGINT AS price_cents,
-         round(i.price * 100)::BIGINT + round(i.freight_value * 100)::BIGINT AS value_cents
+         round(CAST(i.price AS DECIMAL(38,10)) * 100)::BIGINT AS price_cents,
+         round(CAST(i.price AS DECIMAL(38,10)) * 100)::BIGINT + round(CAST(i.freight_value AS DECIMAL(38,10)) * 100)::BIGINT AS value_cents
   FROM items_c i JOIN orders_c o ON i.order_id = o.order_id
   JOIN products_c pr ON i.product_id = pr.product_id
   WHERE i.is_deleted = false AND o.is_deleted = false AND pr.is_deleted = false),
@@ -118,7 +118,7 @@ SELECT order_date AS revenue_date, daily_revenue FROM v WHERE order_date >= {REC
 
 DASH_TOP_CATEGORIES_SQL = _over(PRODUCT_PERFORMANCE_SQL, f"""
 SELECT product_category_name, category_group, sum(order_count)::BIGINT AS total_orders,
-  sum(round(total_value * 100)::BIGINT) / 100.0 AS total_value
+  sum(round(CAST(total_value AS DECIMAL(38,10)) * 100)::BIGINT) / 100.0 AS total_value
 FROM v WHERE order_date >= {RECENT} GROUP BY 1, 2
 ORDER BY total_orders DESC, product_category_name ASC NULLS LAST,
   category_group ASC NULLS LAST, total_value ASC NULLS LAST LIMIT 5""")
@@ -150,7 +150,7 @@ SELECT order_status, order_count::BIGINT AS order_count,
   ((2 * 1000 * order_count + a) // nullif(2 * a, 0)) / 10.0 AS percentage FROM u""")
 
 DASH_CUSTOMER_SEGMENTS_SQL = _over(CUSTOMER_LIFETIME_SQL, """
-, c AS (SELECT customer_segment, total_orders, round(total_spent * 100)::BIGINT AS cents FROM v)
+, c AS (SELECT customer_segment, total_orders, round(CAST(total_spent AS DECIMAL(38,10)) * 100)::BIGINT AS cents FROM v)
 SELECT customer_segment, count(*) AS customers,
   ((2 * sum(cents) + count(*)) // (2 * count(*))) / 100.0 AS avg_clv,
   ((2 * 100 * sum(total_orders) + count(*)) // (2 * count(*))) / 100.0 AS avg_orders,
@@ -161,28 +161,28 @@ FROM c GROUP BY 1""")
 DASH_CATEGORY_REVENUE_SQL = _over(CATEGORY_REVENUE_SQL, """
 SELECT category_group, sum(total_products)::BIGINT AS total_products,
   sum(total_orders)::BIGINT AS total_orders,
-  sum(round(total_revenue * 100)::BIGINT) / 100.0 AS total_revenue,
-  ((2 * sum(round(avg_item_price * 100)::BIGINT) + count(avg_item_price))
+  sum(round(CAST(total_revenue AS DECIMAL(38,10)) * 100)::BIGINT) / 100.0 AS total_revenue,
+  ((2 * sum(round(CAST(avg_item_price AS DECIMAL(38,10)) * 100)::BIGINT) + count(avg_item_price))
      // (2 * count(avg_item_price))) / 100.0 AS avg_item_price,
   sum(unique_customers)::BIGINT AS unique_customers,
-  ((2 * sum(round(total_revenue * 100)::BIGINT) + sum(unique_customers))
+  ((2 * sum(round(CAST(total_revenue AS DECIMAL(38,10)) * 100)::BIGINT) + sum(unique_customers))
      // nullif(2 * sum(unique_customers), 0)) / 100.0 AS revenue_per_customer
 FROM v GROUP BY 1""")
 
 DASH_WEEKDAY_PATTERN_SQL = _over(BUSINESS_PATTERNS_SQL, """
 SELECT day_of_week, day_name, sum(order_count)::BIGINT AS total_orders,
-  ((2 * sum(round(avg_order_value * 100)::BIGINT) + count(avg_order_value))
+  ((2 * sum(round(CAST(avg_order_value AS DECIMAL(38,10)) * 100)::BIGINT) + count(avg_order_value))
      // (2 * count(avg_order_value))) / 100.0 AS avg_order_value,
-  sum(round(payment_total * 100)::BIGINT) / 100.0 AS total_revenue
+  sum(round(CAST(payment_total AS DECIMAL(38,10)) * 100)::BIGINT) / 100.0 AS total_revenue
 FROM v GROUP BY 1, 2""")
 
 DASH_PAYMENT_SHARE_SQL = _over(BUSINESS_PATTERNS_SQL, """
-, g AS (SELECT sum(round(payment_total * 100)::BIGINT) AS grand FROM v)
+, g AS (SELECT sum(round(CAST(payment_total AS DECIMAL(38,10)) * 100)::BIGINT) AS grand FROM v)
 SELECT payment_type, sum(payment_count)::BIGINT AS transaction_count,
-  sum(round(payment_total * 100)::BIGINT) / 100.0 AS total_value,
-  ((2 * sum(round(avg_order_value * 100)::BIGINT) + count(avg_order_value))
+  sum(round(CAST(payment_total AS DECIMAL(38,10)) * 100)::BIGINT) / 100.0 AS total_value,
+  ((2 * sum(round(CAST(avg_order_value AS DECIMAL(38,10)) * 100)::BIGINT) + count(avg_order_value))
      // (2 * count(avg_order_value))) / 100.0 AS avg_transaction_value,
-  ((2 * 10000 * sum(round(payment_total * 100)::BIGINT) + any_value(grand))
+  ((2 * 10000 * sum(round(CAST(payment_total AS DECIMAL(38,10)) * 100)::BIGINT) + any_value(grand))
      // nullif(2 * any_value(grand), 0)) / 100.0 AS percentage_share
 FROM v, g GROUP BY 1""")
 
