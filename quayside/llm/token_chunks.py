@@ -23,7 +23,7 @@ class ChunkEncoder:
     memory starts anew, which costs time but changes no id.
     """
 
-    def __init__(self, path: str, max_chunks: int = 800_000):
+    def __init__(self, path: str, max_chunks: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

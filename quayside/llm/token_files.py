@@ -35,10 +35,16 @@ STORED_BYTES = np.array([[byte <= (control >> 2 * slot & 3) for slot in range(4)
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ids by descending frequency, control bytes, data bytes); equal
     frequencies are ordered by id."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < 1 << 22:  # counting beats sorting for the ids of any usual vocabulary
+        inverse, every = ids, np.bincount(ids)
+        values = np.nonzero(every)[0]
+        counts = every[values]
+    else:
+        values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        every = values
     order = np.lexsort((values, -counts))
-    rank_of = np.empty(len(values), "<u4")
-    rank_of[order] = np.arange(len(values))
+    rank_of = np.zeros(len(every), "<u4")
+    rank_of[values[order] if inverse is ids else order] = np.arange(len(values))
     ranks = rank_of[inverse]
     extra = (ranks >> 8 > 0).astype(np.uint8) + (ranks >> 16 > 0) + (ranks >> 24 > 0)
     slots = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
