@@ -110,6 +110,10 @@ class Entity:
     # so it is co-partitioned with tables it joins on that prefix. Only for
     # keys whose remaining parts take a bounded number of values.
     partition_key: tuple[str, ...] = ()
+    # Whether single keys have very many rows in the tables that refer to this
+    # one. The clean table then gives up its partitioning, so that joins shuffle
+    # both sides and adaptive execution can split such a key.
+    hot_references: bool = False
 
     @property
     def envelope_schema(self) -> StructType:
@@ -276,6 +280,7 @@ REVIEWS = Entity(
 
 PRODUCTS = Entity(
     name="products",
+    hot_references=True,
     feed="product_feed",
     image=_image(("product_id", S), ("product_category_name", S),
                  ("product_name_lenght", I), ("product_description_lenght", I),
@@ -296,6 +301,7 @@ PRODUCTS = Entity(
 
 CUSTOMERS = Entity(
     name="customers",
+    hot_references=True,
     feed="customer_feed",
     image=_image(("customer_id", S), ("customer_unique_id", S),
                  ("customer_zip_code_prefix", S), ("customer_city", S),

@@ -20,17 +20,13 @@ def to_cents(col: Column) -> Column:
     return F.round(col.try_cast("decimal(38,10)") * 100, 0).cast("long")
 
 
-def floor_div(num: Column, den: Column) -> Column:
-    """Exact floor(num / den) for long num and positive long den."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
-
-
 def half_up_div(num: Column, den: Column) -> Column:
     """num / den rounded half up (away from zero) to an integer; NULL when den
-    is 0 or NULL. num and den are longs, den non-negative."""
-    mag = floor_div(F.abs(num) * 2 + den, den * 2)
-    signed = F.when(num < 0, -mag).otherwise(mag)
-    return F.when(den > 0, signed)
+    is 0 or NULL. num and den are integers of up to 30 digits, den non-negative;
+    the quotient must fit a long."""
+    num, den = num.cast("decimal(36,0)"), F.when(den > 0, den).cast("decimal(36,0)")
+    mag = F.call_function("div", F.abs(num) * 2 + den, den * 2)
+    return F.when(num < 0, -mag).otherwise(mag)
 
 
 def cents_to_money(cents: Column) -> Column:
@@ -51,7 +47,7 @@ def r_ratio(num: Column, den: Column, scale: int, places: int) -> Column:
     """scale * num / den rounded half up to `places` decimals, as a double;
     NULL when den is 0 or NULL. num and den are integer counts or cents."""
     factor = 10 ** places
-    q = half_up_div(num.cast("long") * (scale * factor), den.cast("long"))
+    q = half_up_div(num.cast("decimal(30,0)") * (scale * factor), den)
     return (q.cast("decimal(38,0)") / F.lit(factor)).cast("double")
 
 

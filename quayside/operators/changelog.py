@@ -119,14 +119,16 @@ def latest_state(events: DataFrame, entity: Entity) -> DataFrame:
     The key columns are the grouping columns themselves, so the result keeps
     the aggregate's hash partitioning and a later join on the key needs no
     further shuffle. An entity with a `partition_key` is first distributed
-    by that prefix of its key, so it lines up with tables keyed by it."""
+    by that prefix of its key, so it lines up with tables keyed by it. An
+    entity with `hot_references` takes its key from the row instead, which
+    lets joins split a key with very many references."""
     keys = list(entity.pipeline_key)
     if entity.partition_key:
         events = events.repartition(*entity.partition_key)
     last = (events.groupBy(*keys)
             .agg(F.max_by(F.struct("kind", "row"), F.struct("seq", "kind")).alias("last")))
     return (last.where(F.col("last.kind") == UPSERT)
-            .select(*[F.col(c) if c in keys else F.col(f"last.row.{c}").alias(c)
+            .select(*[F.col(c) if c in keys and not entity.hot_references else F.col(f"last.row.{c}").alias(c)
                       for c in entity.clean_columns]))
 
 

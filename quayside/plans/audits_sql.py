@@ -288,8 +288,11 @@ FROM d LEFT JOIN lc c ON d.customer_id = c.customer_id GROUP BY c.state_region""
 
 CUSTOMER_REPEAT_RATE_SQL = f"""
 WITH {LIVE_CTES},
-p AS (SELECT c.customer_unique_id, c.state_region, count(*) AS n
-      FROM lo o JOIN lc c ON o.customer_id = c.customer_id GROUP BY 1, 2)
+b AS (SELECT c.customer_unique_id AS person, c.state_region
+      FROM lo o JOIN lc c ON o.customer_id = c.customer_id),
+t AS (SELECT person, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT DISTINCT b.person, b.state_region, t.n
+      FROM b JOIN t ON b.person IS NOT DISTINCT FROM t.person)
 SELECT state_region, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
   ((2 * 10000 * count(*) FILTER (WHERE n >= 2) + count(*)) // (2 * count(*))) / 100.0
     AS repeat_rate_percent
@@ -313,3 +316,22 @@ parts AS (SELECT seq, review_id,
 w AS (SELECT seq, review_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS position
       FROM parts)
 SELECT seq, review_id, position::INT AS position, word FROM w"""
+
+
+SELLER_ITEMS_SQL = ORDER_ITEMS_CLEAN_SQL.replace("SELECT img.order_id,", "SELECT img.seller_id, img.order_id,", 1)
+
+SELLER_PERFORMANCE_SQL = f"""
+WITH li AS (SELECT * FROM ({SELLER_ITEMS_SQL}) WHERE is_deleted = false), lo AS (SELECT * FROM ({ORDERS_CLEAN_SQL}) WHERE is_deleted = false)
+SELECT i.seller_id, s.seller_id IS NOT NULL AS is_listed, any_value(s.seller_city) AS seller_city,
+  any_value(s.seller_state) AS seller_state, count(*) AS items, sum(i.total_item_value) AS revenue,
+  count(DISTINCT o.order_id) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_deliveries
+FROM li i LEFT JOIN lo o ON i.order_id = o.order_id LEFT JOIN sellers s ON i.seller_id = s.seller_id GROUP BY 1, 2"""
+
+ORDER_STATUS_DURATIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) seq, op, change_ts, "after".order_id AS id, "after".order_status AS s FROM order_feed
+           WHERE "after".order_id IS NOT NULL AND op <> 'd' ORDER BY seq),
+m AS (SELECT *, row_number() OVER w = 1 OR lag(s) OVER w IS DISTINCT FROM s AS is_step FROM c WINDOW w AS (PARTITION BY id ORDER BY seq)),
+n AS (SELECT *, lead(s) OVER w AS next_status, lead(change_ts) OVER w AS next_ts FROM m WHERE is_step WINDOW w AS (PARTITION BY id ORDER BY seq)),
+h AS (SELECT s, next_status, date_diff('microsecond', change_ts, next_ts) / 3600000000 AS hours FROM n WHERE next_ts IS NOT NULL AND op <> 'r')
+SELECT s AS order_status, next_status, count(*) AS steps, median(hours) AS median_hours,
+  quantile_disc(hours, 0.95) AS p95_hours FROM h GROUP BY 1, 2"""

@@ -22,9 +22,9 @@ def json_batch_export(spark: SparkSession, base: str, max_rows: int = MAX_ROWS_P
     path = path or run_folder(spark, "json_batch_export")
     write_json_batches(orders, path, max_rows)
     per_file = file_row_counts(spark, path, orders.schema)
-    return per_file.agg(F.sum("rows").cast("long").alias("total_rows"),
+    return per_file.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
                         F.count(F.lit(1)).alias("files"),
-                        F.max("rows").cast("long").alias("max_rows_in_file"))
+                        F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("max_rows_in_file"))
 
 
 def payment_sinks() -> dict:
@@ -43,7 +43,9 @@ def multi_sink(spark: SparkSession, base: str, path: str | None = None) -> DataF
     payments = clean(spark, base, E.PAYMENTS)
     path = path or run_folder(spark, "multi_sink")
     fan_out(payments, payment_sinks(), path)
-    return spark.read.parquet(path).select("sink", "order_id", "payment_type", "payment_value")
+    # The schema is given, as no rows at all leave no file to take it from.
+    schema = payments.select("order_id", "payment_type", "payment_value", F.lit("").alias("sink")).schema
+    return spark.read.schema(schema).parquet(path).select("sink", "order_id", "payment_type", "payment_value")
 
 
 def document_routing(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -54,5 +56,6 @@ def document_routing(spark: SparkSession, base: str, path: str | None = None) ->
     index = F.concat(F.lit("reviews_"), F.lower("review_category"))
     path = path or run_folder(spark, "document_routing")
     route_documents(reviews, "doc_id", index, path, version="updated_at")
-    return spark.read.parquet(path).select("index_name", "doc_id", "review_score",
+    schema = reviews.select("doc_id", "review_score", "review_category", F.lit("").alias("index_name")).schema
+    return spark.read.schema(schema).parquet(path).select("index_name", "doc_id", "review_score",
                                            "review_category")

@@ -68,6 +68,14 @@ def late_delivery_features(spark: SparkSession, base: str) -> DataFrame:
                     .alias("late")))
 
 
+def balanced(rows: DataFrame, label: str) -> DataFrame:
+    """Adds `_weight`, with which every class of `label` weighs the same."""
+    classes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))  # one row per class
+    total = classes.agg(F.sum("_n").alias("_all"), F.count(F.lit(1)).alias("_classes"))
+    weights = classes.crossJoin(total).select(label, (F.col("_all") / F.col("_n") / F.col("_classes")).alias("_weight"))
+    return rows.join(F.broadcast(weights), label)
+
+
 def late_delivery_model(spark: SparkSession, base: str, holdout_fraction: float = 0.25) -> DataFrame:
     """Train on earlier delivered orders, score later ones: order_id, label,
     predicted probability of lateness and the predicted class."""
@@ -75,7 +83,8 @@ def late_delivery_model(spark: SparkSession, base: str, holdout_fraction: float
         F.col("late").isNotNull() & F.col("promised_days").isNotNull())
     stamped = rows.withColumn("_t", F.unix_micros(F.col("purchased_at").cast("timestamp")))
     cut = stamped.approxQuantile("_t", [1 - holdout_fraction], 0.001)[0]
-    train, test = stamped.where(F.col("_t") < cut), stamped.where(F.col("_t") >= cut)
+    test = stamped.where(F.col("_t") >= cut)
+    train = balanced(stamped.where(F.col("_t") < cut), "late")
     numeric = ["hour", "weekday", "promised_days", "n_items", "items_value", "freight", "paid",
                "n_payments"]
     pipeline = Pipeline(stages=[
@@ -83,7 +92,7 @@ def late_delivery_model(spark: SparkSession, base: str, holdout_fraction: float
         OneHotEncoder(inputCols=["_region_ix"], outputCols=["_region"]),
         VectorAssembler(inputCols=numeric + ["_region"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(labelCol="late", featuresCol="features", maxIter=50, regParam=0.01),
+        LogisticRegression(labelCol="late", featuresCol="features", weightCol="_weight", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)
@@ -106,15 +115,15 @@ def review_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def review_score_model(spark: SparkSession, base: str, test_share: int = 20) -> DataFrame:
     """TF-IDF + multinomial logistic regression from comment text to score.
-    Rows whose seq hashes into the last `test_share` percent are held out and
+    Reviews whose id hashes into the last `test_share` percent are held out and
     scored: seq, review_id, score, predicted score."""
     rows = review_texts(spark, base).withColumn(
-        "_bucket", F.pmod(F.xxhash64("seq"), F.lit(100)))
+        "_bucket", F.pmod(F.xxhash64(F.coalesce("review_id", F.lit(""))), F.lit(100)))
     train, test = rows.where(F.col("_bucket") >= test_share), rows.where(F.col("_bucket") < test_share)
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern="\\W+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{M}\\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 18),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="features"),
         LogisticRegression(labelCol="score", featuresCol="features", family="multinomial",
                            maxIter=60, regParam=0.02),
     ])
@@ -140,15 +149,14 @@ def rfm(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def customer_value_clusters(spark: SparkSession, base: str, k: int = 4,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
-    """k-means (Lloyd's iterations until the centres move less than the
-    tolerance) on log-scaled, standardised recency, frequency and spend."""
+    """k-means (Lloyd's iterations until no centre moves) on log-scaled, standardised recency, frequency and spend."""
     data = rfm(spark, base, as_of).withColumns({
         "_r": F.log1p("recency_days"), "_f": F.log1p(F.col("frequency").cast("double")),
         "_m": F.log1p("monetary")})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
-        KMeans(k=k, seed=SEED, maxIter=100, tol=1e-6, featuresCol="features",
+        KMeans(k=k, seed=SEED, maxIter=1_000_000, tol=0.0, featuresCol="features",
                predictionCol="cluster"),
     ])
     model = pipeline.fit(data)

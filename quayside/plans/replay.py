@@ -29,7 +29,10 @@ def error_log(spark: SparkSession, base: str) -> DataFrame:
                               & F.col("op").isin(cl.UPSERT_OPS))
                  .groupBy(F.col(f"after.{e.record_key}").alias("record_id"))
                  .agg(F.max("seq").alias("_last_valid")))
-        parts.append(errors.join(fixed, "record_id", "left"))
+        # Errors without a record id match nothing and would all meet in one task.
+        named = errors.where(F.col("record_id").isNotNull())
+        parts.append(named.join(fixed, "record_id", "left").unionByName(
+            errors.where(F.col("record_id").isNull()).withColumn("_last_valid", F.lit(None).cast("long"))))
     rows = reduce(DataFrame.unionByName, parts)
     # Errors of a record are numbered per record; errors without a record id
     # all have retry count 0 and are kept out of the window (they would all

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, stream checkpoints or exported files
     place them below this folder. It is read from `spark.checkpoint.dir`, the
-    context's checkpoint directory or, failing both, the session's warehouse
-    folder; a job never uses a machine-local temporary folder.
+    context's checkpoint directory or, with a local master only, the warehouse
+    folder. On a cluster without either, this raises a ValueError.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -58,8 +59,9 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # The warehouse folder is shared by every executor as well.
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not root:  # one machine, so its warehouse folder serves
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_quayside"
     return root.rstrip("/")
 
@@ -69,13 +71,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/quayside/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make DataFrame.checkpoint() write below the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/quayside/rdd")
-
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, asked of the path's own file system (HDFS,
     object store or local), as the executors see it."""

@@ -62,3 +62,15 @@ def test_bucketed_scans_match_brute_force(spark):
                 total += r[3]
             want[r[2]] = (before, best, total)
     assert got == want
+
+
+def test_ratios_of_very_large_sums_are_exact(spark):
+    rows = [(15_000_000_000_000_007, 40_000_000_000_000_001), (10 ** 16, 10 ** 16), (1, 8 * 10 ** 16), (-(10 ** 16) - 1, 1_000_003), (5, 0)]
+    df = spark.createDataFrame(rows, "num long, den long")
+    got = [r[0] for r in df.select(r_ratio(F.col("num"), F.col("den"), 100, 2)).collect()]
+
+    def exact(num, den):
+        mag = (abs(num) * 20_000 + den) // (2 * den)
+        return (mag if num > 0 else -mag) / 100
+
+    assert got == [exact(num, den) if den else None for num, den in rows]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from quayside.plans import alerts, analytics, audits, dashboards, ods, replay, views
+from quayside.plans import alerts, analytics, audits, dashboards, fulfilment, ods, replay, views
 from quayside.plans import audits_sql as A
 from quayside.plans import ods_sql as O
 from quayside.plans import views_sql as V
@@ -111,6 +111,8 @@ MORE = {
     "delivery_performance_by_region": (analytics.delivery_performance_by_region,
                                        A.DELIVERY_PERFORMANCE_SQL),
     "customer_repeat_rate": (analytics.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
+    "seller_performance": (fulfilment.seller_performance, A.SELLER_PERFORMANCE_SQL),
+    "order_status_durations": (fulfilment.order_status_durations, A.ORDER_STATUS_DURATIONS_SQL),
     "review_word_count": (analytics.review_word_count, A.REVIEW_WORD_COUNT_SQL),
     "udtf_lateral_join": (analytics.udtf_lateral_join, A.UDTF_LATERAL_JOIN_SQL),
 }
