@@ -1,20 +1,19 @@
-"""Bulk load over the given tables.
+"""Bulk load of the source tables by way of CSV files.
 
-The given tables hold change feeds, not CSV exports. The built input is the
-source state at as_of (per source key, the after image of its highest-seq
-change unless that change is a delete) plus the sellers, each written as
-CSV with a header; the library's bulk load then does all the work.
+The source state (per source key, the after image of its last change, unless
+that is a delete) and the sellers are exported as CSV with a header and loaded
+with defaults. A second load adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside import entities as E
-from quayside.plans.bootstrap import bulk_load, csv_schema, loaded_row_counts
-from quayside.plans.views import DEFAULT_AS_OF
-from quayside.session import run_folder
-from quayside.sources.feeds import read_feed, read_sellers, source_state
+from .. import entities as E
+from .bootstrap import bulk_load, csv_schema, loaded_row_counts
+from .views import DEFAULT_AS_OF
+from ..session import run_folder
+from ..sources.feeds import read_feed, read_sellers, source_state
 
 
 def export_csv(df: DataFrame, path: str) -> None:

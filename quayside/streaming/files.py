@@ -37,11 +37,11 @@ def roll_text(lines: DataFrame, path: str, checkpoint: str, max_records_per_file
     return writer.start()
 
 
-def distinct_payload_lines(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """One line per distinct message: its payload. On a stream, copies are
-    recognised within a watermark on the publish time (a redelivered message
-    repeats every column, the publish time included)."""
-    if messages.isStreaming:
+def distinct_payload_lines(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+    """One line per distinct message: its payload. A stream remembers all
+    message ids, or, with `lateness`, those within a watermark on the publish
+    time; messages that arrive later than that are then lost."""
+    if messages.isStreaming and lateness:
         deduped = (messages.withColumn("_pub", F.col("published_at").cast("timestamp"))
                    .withWatermark("_pub", lateness)
                    .dropDuplicatesWithinWatermark(["msg_id"]))

@@ -1,12 +1,10 @@
 """Stream-stream equi-join of order and payment changes.
 
-Both sides carry an event-time watermark on `change_ts` that trails by more
-than the latest arrival the feeds allow (changes arrive up to three days
-late), and the join condition bounds the time distance of a pair. Spark can
-then drop join state and de-duplication state once the watermark passes, so
-state stays proportional to a few days of changes instead of the whole
-history, while no late change is lost. The same function runs in batch,
-where watermarks are ignored.
+By default, no change is ever too late: the join keeps all changes in its
+state. Where the source bounds how late changes arrive, give that bound as
+`lateness`. Both sides then carry a watermark, and Spark drops state that it
+has passed, and with it any change that arrives later still. The same function
+runs in batch.
 """
 
 from __future__ import annotations
@@ -14,23 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LATENESS = "4 days"
 
-
-def _side(changes: DataFrame, prefix: str, fields: list[str], lateness: str) -> DataFrame:
+def _side(changes: DataFrame, prefix: str, fields: list[str], lateness: str | None) -> DataFrame:
     side = (changes.where(F.col("after").isNotNull() & F.col("after.order_id").isNotNull())
             .select(F.col("seq").alias(f"{prefix}_seq"),
                     F.col("change_ts").cast("timestamp").alias(f"{prefix}_ts"),
                     F.col("after.order_id").alias(f"{prefix}_order_id"),
                     *[F.col(f"after.{f}").alias(f) for f in fields]))
-    if changes.isStreaming:
+    if changes.isStreaming and lateness:
         return (side.withWatermark(f"{prefix}_ts", lateness)
                 .dropDuplicatesWithinWatermark([f"{prefix}_seq"]))
     return side.dropDuplicates([f"{prefix}_seq"])
 
 
 def order_payment_join(orders: DataFrame, payments: DataFrame, bound_hours: int = 24,
-                       lateness: str = LATENESS) -> DataFrame:
+                       lateness: str | None = None) -> DataFrame:
     """Pairs of an order change and a payment change of the same order whose
     change times differ by at most `bound_hours`."""
     o = _side(orders, "order", ["order_status"], lateness)

@@ -92,7 +92,7 @@ def write_batch(batch: DataFrame, batch_id: int, store: EntityStore,
 
 
 def start_entity_stream(spark: SparkSession, entity: Entity, source: str, store_root: str,
-                        checkpoint: str, max_files_per_trigger: int = 1,
+                        checkpoint: str, max_files_per_trigger: int | None = None,
                         processing_time: str | None = None, hook: Hook | None = None,
                         on_commit: CommitHook | None = None):
     """Start the streaming job of one entity. With no `processing_time` it

@@ -1,9 +1,8 @@
-"""Stream runs over the given tables.
+"""Stored tables read as streams, in bounded runs.
 
-The tables are single Parquet files; a stream needs files that land over
-time. These helpers only cut a table into arrival-ordered chunk files and
-deliver them into a source folder between runs (no row is made or changed);
-the library's streaming jobs do all the work.
+Each run cuts a table into ranges of arrival time and lands them one after the
+other in the folder that a streaming job reads. The job takes in each range as
+one batch, of as many files as Spark writes.
 """
 
 from __future__ import annotations
@@ -14,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from quayside import entities as E
-from quayside.session import run_folder
-from quayside.sources.feeds import read_feed
-from quayside.streaming import pipeline as sp
-from quayside.streaming.daily_metrics import DailyMetricsMaintainer
+from .. import entities as E
+from ..session import run_folder
+from ..sources.feeds import read_feed, stream_feed
+from ..sources.messages import read_messages
+from . import pipeline as sp
+from . import windows
+from .daily_metrics import DailyMetricsMaintainer
+from .files import distinct_payload_lines, read_lines, roll_text
+from .joins import order_payment_join
 
 CHUNKS = 4
 
@@ -41,8 +44,8 @@ def arrival_chunks(df: DataFrame, time_col: str, chunks: int = CHUNKS) -> list[D
 
 
 def deliver(chunk: DataFrame, source: str) -> None:
-    """Land one chunk as one new file in the source folder."""
-    chunk.coalesce(1).write.mode("append").parquet(source)
+    """Land one chunk as new files in the source folder."""
+    chunk.write.mode("append").parquet(source)
 
 
 def crash_once(batch_id: int, stage: str):
@@ -76,20 +79,20 @@ def stream_restart_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     delivered twice; report the stored row counts."""
     root = run_folder(spark, "stream_restart_recovery")
     chunks = {e.name: arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at") for e in E.ALL}
-    for e in E.ALL:
-        for c in chunks[e.name][:2]:
-            deliver(c, f"{root}/{e.name}/source")
-    hooks = {e.name: crash_once(1, "events") for e in E.ALL}
-    _run_all(spark, E.ALL, root, hooks)          # fails inside batch 1
+
+    def land(*numbers):
+        for e in E.ALL:
+            for number in numbers:
+                deliver(chunks[e.name][number], f"{root}/{e.name}/source")
+
+    land(0)
+    _run_all(spark, E.ALL, root)
+    land(1)
+    _run_all(spark, E.ALL, root, {e.name: crash_once(1, "events") for e in E.ALL})  # fails inside batch 1
     _run_all(spark, E.ALL, root)                 # restart: replays batch 1
     for e in E.ALL:
         sp.compact(spark, f"{root}/store", e)    # later reads start from the snapshot
-    for e in E.ALL:
-        rest = chunks[e.name][2:]
-        deliver(rest[0], f"{root}/{e.name}/source")
-        deliver(rest[0], f"{root}/{e.name}/source")   # delivered twice
-        for c in rest[1:]:
-            deliver(c, f"{root}/{e.name}/source")
+    land(2, 2, 3)                                # one chunk is delivered twice
     _run_all(spark, E.ALL, root)                 # restart: the remaining chunks
     parts = []
     for e in E.ALL:
@@ -123,15 +126,12 @@ def incremental_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join the order and payment change streams (chunked arrivals) within a
     one-day event-time bound; return the pairs the file sink committed."""
-    from quayside.streaming.joins import order_payment_join
-    from quayside.sources.feeds import stream_feed
-
     root = run_folder(spark, "stream_equi_join")
     for e in (E.ORDERS, E.PAYMENTS):
         for c in arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at"):
             deliver(c, f"{root}/{e.name}/source")
-    orders = stream_feed(spark, f"{root}/orders/source", E.ORDERS, 1)
-    payments = stream_feed(spark, f"{root}/payments/source", E.PAYMENTS, 1)
+    orders = stream_feed(spark, f"{root}/orders/source", E.ORDERS)
+    payments = stream_feed(spark, f"{root}/payments/source", E.PAYMENTS)
     q = (order_payment_join(orders, payments).writeStream.format("parquet")
          .option("path", f"{root}/pairs").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
@@ -142,92 +142,70 @@ def stream_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write review comments as UTF-8 text files (each message followed by a
     line feed, chunk by chunk in arrival order), then read them back as lines."""
-    from quayside.streaming.files import read_lines
-
     root = run_folder(spark, "text_file_scan")
     messages = (read_feed(spark, sf_dir, E.REVIEWS)
                 .select("seq", "arrived_at", F.col("after.review_comment_message").alias("value"))
                 .where(F.col("value").isNotNull()).dropDuplicates(["seq"]))
     for c in arrival_chunks(messages, "arrived_at"):
-        c.select("value").coalesce(1).write.mode("append").text(f"{root}/text")
+        c.select("value").write.mode("append").text(f"{root}/text")
     return read_lines(spark, f"{root}/text")
 
 
-def rolling_file_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the messages (in publish-order chunks) into rolling text part
-    files, stopping and restarting half way; read the committed lines."""
-    from quayside.sources.messages import read_messages
-    from quayside.streaming.files import distinct_payload_lines, roll_text
+def _run_over_messages(spark: SparkSession, sf_dir: str, root: str, start) -> None:
+    """Land the messages in publish order and run `start(stream)` after each
+    range, from the checkpoint of the run before."""
+    messages = read_messages(spark, sf_dir)
+    for chunk in arrival_chunks(messages, "published_at"):
+        deliver(chunk, f"{root}/source")
+        start(spark.readStream.schema(messages.schema).parquet(f"{root}/source")).awaitTermination()
+
 
+def rolling_file_sink(spark: SparkSession, sf_dir: str, max_records_per_file: int = 1_000_000) -> DataFrame:
+    """Stream the messages into rolling text part files, stopping and
+    restarting in between; read the committed lines."""
     root = run_folder(spark, "rolling_file_sink")
-    chunks = arrival_chunks(read_messages(spark, sf_dir), "published_at")
-    schema = read_messages(spark, sf_dir).schema
-    for half in (chunks[:2], chunks[2:]):
-        for c in half:
-            deliver(c, f"{root}/source")
-        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-                  .parquet(f"{root}/source"))
-        q = roll_text(distinct_payload_lines(stream), f"{root}/parts", f"{root}/checkpoint",
-                      max_records_per_file=200)
-        q.awaitTermination()
+    _run_over_messages(spark, sf_dir, root, lambda stream: roll_text(
+        distinct_payload_lines(stream), f"{root}/parts", f"{root}/checkpoint", max_records_per_file))
     return spark.read.text(f"{root}/parts")
 
 
-def _window_stream(spark: SparkSession, sf_dir: str, name: str, size: str,
-                   slide: str | None) -> DataFrame:
-    from quayside.sources.messages import read_messages
-    from quayside.streaming.windows import start_window_totals, stored_window_totals
-
+def _stored_amounts(spark: SparkSession, sf_dir: str, name: str) -> str:
     root = run_folder(spark, name)
-    schema = read_messages(spark, sf_dir).schema
-    for c in arrival_chunks(read_messages(spark, sf_dir), "published_at"):
-        deliver(c, f"{root}/source")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-              .parquet(f"{root}/source"))
-    q = start_window_totals(stream, size, slide, f"{root}/store", f"{root}/checkpoint")
-    q.awaitTermination()
-    return stored_window_totals(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, lambda stream: windows.start_amounts(
+        stream, f"{root}/store", f"{root}/checkpoint"))
+    return f"{root}/store"
 
 
 def tumbling_window(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly counts and sums per key, the topic read as a stream in publish
-    order (chunk by chunk)."""
-    return _window_stream(spark, sf_dir, "tumbling_window", "1 hour", None)
+    """Hourly counts and sums per key, the topic read as a stream in publish order."""
+    return windows.stored_window_totals(spark, _stored_amounts(spark, sf_dir, "tumbling_window"), "1 hour")
 
 
 def sliding_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-hour windows every 15 minutes, the topic read as a stream."""
-    return _window_stream(spark, sf_dir, "sliding_window", "1 hour", "15 minutes")
+    return windows.stored_window_totals(spark, _stored_amounts(spark, sf_dir, "sliding_window"), "1 hour", "15 minutes")
 
 
 def grouped_count_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Message count and largest amount per key, kept current while the topic
     is read as a stream in publish order."""
-    from quayside.sources.messages import read_messages
-    from quayside.streaming.windows import start_grouped_count_max, stored_grouped_count_max
-
     root = run_folder(spark, "grouped_count_max")
-    schema = read_messages(spark, sf_dir).schema
-    for c in arrival_chunks(read_messages(spark, sf_dir), "published_at"):
-        deliver(c, f"{root}/source")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-              .parquet(f"{root}/source"))
-    start_grouped_count_max(stream, f"{root}/store", f"{root}/checkpoint").awaitTermination()
-    return stored_grouped_count_max(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, lambda stream: windows.start_message_amounts(
+        stream, f"{root}/store", f"{root}/checkpoint"))
+    return windows.stored_grouped_count_max(spark, f"{root}/store")
 
 
 def error_spike_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Error spike alerts with the error rows read as a stream: the rows of
-    the six error tables land chunk by chunk in error-time order."""
-    from quayside.plans.alerts import alerts_from_counts
-    from quayside.plans.ods import all_errors
-    from quayside.streaming.windows import start_error_spike_counts, stored_spike_counts
+    """Error spike alerts with the error rows read as a stream. The second
+    quarter of the errors arrives last, days after its time."""
+    from ..plans.alerts import alerts_from_counts
+    from ..plans.ods import all_errors
 
     root = run_folder(spark, "error_spike_alerts")
     errors = all_errors(spark, sf_dir)
-    for c in arrival_chunks(errors, "error_timestamp"):
-        deliver(c, f"{root}/source")
-    stream = (spark.readStream.schema(errors.schema).option("maxFilesPerTrigger", "1")
-              .parquet(f"{root}/source"))
-    start_error_spike_counts(stream, f"{root}/store", f"{root}/checkpoint").awaitTermination()
-    return alerts_from_counts(stored_spike_counts(spark, f"{root}/store"))
+    chunks = arrival_chunks(errors, "error_timestamp")
+    for number in (0, 2, 3, 1):
+        deliver(chunks[number], f"{root}/source")
+        stream = spark.readStream.schema(errors.schema).parquet(f"{root}/source")
+        windows.start_live_errors(stream, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return alerts_from_counts(windows.stored_spike_counts(spark, f"{root}/store"))

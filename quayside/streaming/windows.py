@@ -1,11 +1,9 @@
-"""Event-time window aggregates over the message topic as streams.
-
-Messages are de-duplicated and windowed under a watermark on the event time
-that trails by more than the topic's lateness, so late messages still count
-while Spark can drop the state of windows the watermark has passed. Results
-are emitted in update mode: each micro-batch writes the windows it changed,
-keyed by batch id (overwrite, so a replayed batch is idempotent), and the
-current value of a window is its row from the latest batch.
+"""Event-time aggregates over streams in which no row is ever too late.
+
+Each micro-batch stores its usable rows in a folder of its own, so a repeated
+batch overwrites itself. Readers drop redelivered copies and aggregate what is
+stored at that time. A watermark would bound the state instead, but it would
+also drop rows that arrive after it without a trace.
 """
 
 from __future__ import annotations
@@ -14,118 +12,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import path_exists
-from ..sources.messages import JSON_TOPIC, parsed, usable_amounts
-
-LATENESS = "1 day"
-
-
-def usable_amount_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Usable amount rows of a message stream, one per msg_id, with the event
-    time `_et` carrying the stream's watermark (copies repeat every column,
-    so they share an event time and are recognised within the watermark)."""
-    timed = (messages.where((F.col("topic") == JSON_TOPIC) & F.col("event_ts").isNotNull())
-             .withColumn("_et", F.col("event_ts").cast("timestamp"))
-             .withWatermark("_et", lateness)
-             .dropDuplicatesWithinWatermark(["msg_id"]))
-    return usable_amounts(parsed(timed), carry=("_et",))
-
+from ..sources.messages import JSON_TOPIC, json_number, parsed, usable_amounts
 
-def window_totals(amounts: DataFrame, size: str, slide: str | None) -> DataFrame:
-    """Count and exact sum per key and window of `_et` (which carries the
-    watermark)."""
-    win = F.window("_et", size, slide) if slide else F.window("_et", size)
-    return (amounts.groupBy("msg_key", win.alias("w"))
-            .agg(F.count(F.lit(1)).alias("cnt"),
-                 F.sum(F.col("value").cast("decimal(38,10)")).alias("total")))
+AMOUNTS = "msg_id long, msg_key string, event_ts timestamp_ntz, value double"
+MESSAGES = "msg_id long, msg_key string, amount double"
+ERRORS = "table_name string, seq long, error_timestamp timestamp_ntz"
 
 
-def start_window_totals(messages: DataFrame, size: str, slide: str | None, store: str,
-                        checkpoint: str, lateness: str = LATENESS):
-    """Start the windowed aggregation of a message stream into `store`."""
-    totals = window_totals(usable_amount_stream(messages, lateness), size, slide)
-
+def start_row_store(rows: DataFrame, store: str, checkpoint: str):
+    """Store the rows of a stream batch by batch until none are waiting."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
-    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (rows.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
 
 
-def stored_window_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The latest value of every window written to `store`."""
+def stored_rows(spark: SparkSession, store: str, schema: str, key: list[str]) -> DataFrame:
+    """All stored rows, one per `key`."""
     if not path_exists(spark, store):
-        return spark.createDataFrame(
-            [], "msg_key string, window_start timestamp_ntz, window_end timestamp_ntz, "
-                "cnt bigint, total double")
-    rows = spark.read.parquet(store)
-    latest = (rows.groupBy("msg_key", "w")
-              .agg(F.max_by(F.struct("cnt", "total"), "batch_id").alias("r")))
-    return latest.select("msg_key",
-                         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                         F.col("r.cnt").alias("cnt"), F.col("r.total").cast("double").alias("total"))
-
-
-def start_grouped_count_max(messages: DataFrame, store: str, checkpoint: str,
-                            lateness: str = LATENESS):
-    """Continuously updated message count and largest numeric amount per
-    message key. Copies are recognised within a watermark on the publish time
-    (never late, as the topic is read in publish order); every batch writes
-    the keys it changed."""
-    from ..sources.messages import json_number
-
-    timed = (messages.where((F.col("topic") == JSON_TOPIC) & F.col("msg_key").isNotNull())
-             .withColumn("_pub", F.col("published_at").cast("timestamp"))
-             .withWatermark("_pub", lateness)
-             .dropDuplicatesWithinWatermark(["msg_id"]))
-    counts = (parsed(timed).groupBy("msg_key")
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.max(json_number(F.col("v"), "$.amount")).alias("max_amount")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{store}/batch_id=*").dropDuplicates(key)
 
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(write).trigger(availableNow=True).start())
 
+def start_amounts(messages: DataFrame, store: str, checkpoint: str):
+    """Store the amounts of a message stream that window totals can use."""
+    amounts = usable_amounts(parsed(messages.where(F.col("topic") == JSON_TOPIC)))
+    return start_row_store(amounts.select("msg_id", "msg_key", "event_ts", "value"), store, checkpoint)
 
-def stored_grouped_count_max(spark: SparkSession, store: str) -> DataFrame:
-    rows = spark.read.parquet(store)
-    return (rows.groupBy("msg_key")
-            .agg(F.max_by(F.struct("messages", "max_amount"), "batch_id").alias("r"))
-            .select("msg_key", "r.messages", "r.max_amount"))
 
+def stored_window_totals(spark: SparkSession, store: str, size: str, slide: str | None = None) -> DataFrame:
+    """Count and exact sum per key and event-time window of the stored amounts."""
+    window = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+    totals = (stored_rows(spark, store, AMOUNTS, ["msg_id"]).groupBy("msg_key", window.alias("w"))
+              .agg(F.count(F.lit(1)).alias("cnt"), F.sum(F.col("value").cast("decimal(38,10)")).alias("total")))
+    return totals.select("msg_key", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "cnt",
+                         F.col("total").cast("double").alias("total"))
 
-ERROR_LATENESS = "4 days"
 
+def start_message_amounts(messages: DataFrame, store: str, checkpoint: str):
+    """Store key and amount of every JSON message of a stream that has a key."""
+    keyed = parsed(messages.where((F.col("topic") == JSON_TOPIC) & F.col("msg_key").isNotNull()))
+    return start_row_store(keyed.select("msg_id", "msg_key", json_number(F.col("v"), "$.amount").alias("amount")),
+                           store, checkpoint)
 
-def start_error_spike_counts(errors: DataFrame, store: str, checkpoint: str,
-                             lateness: str = ERROR_LATENESS):
-    """Trailing 24-hour error counts per entity, ending on every hour, from a
-    stream of error rows (table_name, seq, error_timestamp, is_deleted).
-    Changes reach the feeds up to three days after their time, so the
-    watermark trails by more than that and no error is dropped; windows the
-    watermark has passed leave the state. Changed windows are written per
-    batch (update mode)."""
-    from ..plans.alerts import spike_counts
 
-    timed = (errors.where(F.col("is_deleted") == F.lit(False))
-             .withColumn("_et", F.col("error_timestamp").cast("timestamp"))
-             .withWatermark("_et", lateness)
-             .dropDuplicatesWithinWatermark(["table_name", "seq"]))
-    counts = spike_counts(timed.select("table_name", F.col("_et").alias("error_timestamp")))
+def stored_grouped_count_max(spark: SparkSession, store: str) -> DataFrame:
+    """Message count and largest amount per message key."""
+    return (stored_rows(spark, store, MESSAGES, ["msg_id"]).groupBy("msg_key")
+            .agg(F.count(F.lit(1)).alias("messages"), F.max("amount").alias("max_amount")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(write).trigger(availableNow=True).start())
+def start_live_errors(errors: DataFrame, store: str, checkpoint: str):
+    """Store entity and time of the live rows of a stream of error rows."""
+    live = errors.where(F.col("is_deleted") == F.lit(False))
+    return start_row_store(live.select("table_name", "seq", "error_timestamp"), store, checkpoint)
 
 
 def stored_spike_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Latest count of every (entity, window end) written to `store`."""
-    rows = spark.read.parquet(store)
-    return (rows.groupBy("table_name", "alert_hour")
-            .agg(F.max_by("errors_24h", "batch_id").alias("errors_24h"))
-            .select("table_name", F.col("alert_hour").cast("timestamp_ntz").alias("alert_hour"),
-                    "errors_24h"))
+    """Errors per entity in the 24 hours before every hour."""
+    from ..plans.alerts import spike_counts
+
+    counts = spike_counts(stored_rows(spark, store, ERRORS, ["table_name", "seq"]))
+    return counts.withColumn("alert_hour", F.col("alert_hour").cast("timestamp_ntz"))
