@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.token_chunks import default_tokenizer, shared_encoder, text_slices
+from quayside.llm.token_chunks import ChunkCounter, default_tokenizer, shared_encoder, text_slices
 from quayside.session import read_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacities: Sequence[int] =
     most = max(capacities)
 
     def pack(batches):
-        encoder, task = shared_encoder(tokenizer), TaskContext.get().partitionId()
+        counter, task = shared_encoder(tokenizer, ChunkCounter), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         sizes: list[int] = []
         opened = 0
@@ -99,7 +99,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacities: Sequence[int] =
             names, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for start, stop in text_slices(texts):
                 doc_ids += names[start:stop]
-                sizes += [len(ids) // 4 + 1 for ids in encoder.encode(texts[start:stop])]
+                sizes += [size + 1 for size in counter.encode(texts[start:stop])]
                 if len(sizes) >= pool:
                     rows, count = packed(opened)
                     yield rows

@@ -23,6 +23,8 @@ class ChunkEncoder:
     memory starts anew, which costs time but changes no id.
     """
 
+    nothing = b""
+
     def __init__(self, path: str, max_chunks: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -47,11 +49,17 @@ class ChunkEncoder:
             run = chunks[at:at + 2000]
             ids = np.array(self.tokenizer.encode(" " + " ".join(run), add_special_tokens=False).ids, "<u4")
             ends = np.cumsum([len(chunk.encode()) + 1 for chunk in run])
-            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, side="left") + 1
-            data, start = ids.tobytes(), 0
-            for chunk, cut in zip(run, cuts.tolist()):
-                self.known[chunk] = data[4 * start:4 * cut]
-                start = cut
+            self._keep(run, ids, np.searchsorted(np.cumsum(self.widths[ids]), ends, side="left") + 1)
+
+    def _keep(self, run: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
+        """Remembers the chunks of a run; the ids of each end before its cut."""
+        data, start = ids.tobytes(), 0
+        for chunk, cut in zip(run, cuts.tolist()):
+            self.known[chunk] = data[4 * start:4 * cut]
+            start = cut
+
+    def _joined(self, first: bytes, rest) -> bytes:
+        return first + b"".join(rest)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null and empty texts have none."""
@@ -70,18 +78,33 @@ class ChunkEncoder:
                 joined.append(chunk)
         self._learn(joined)
         known = self.known.__getitem__
-        return [self._encode_alone(part[0]) + b"".join(map(known, part[1:])) if part else b""
+        return [self._joined(self._encode_alone(part[0]), map(known, part[1:])) if part else self.nothing
                 for part in parts]
 
 
-_encoders: dict[str, ChunkEncoder] = {}
+class ChunkCounter(ChunkEncoder):
+    """As ChunkEncoder, but gives and remembers only the number of ids."""
+
+    nothing = 0
+
+    def _encode_alone(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _keep(self, run: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
+        self.known.update(zip(run, np.diff(cuts, prepend=0).tolist()))
+
+    def _joined(self, first: int, rest) -> int:
+        return first + sum(rest)
+
+
+_encoders: dict[tuple[type, str], ChunkEncoder] = {}
 
 
-def shared_encoder(path: str) -> ChunkEncoder:
-    """One encoder per worker process and tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = ChunkEncoder(path)
-    return _encoders[path]
+def shared_encoder(path: str, kind: type = ChunkEncoder) -> ChunkEncoder:
+    """One encoder of each kind per worker process and tokenizer file."""
+    if (kind, path) not in _encoders:
+        _encoders[kind, path] = kind(path)
+    return _encoders[kind, path]
 
 
 def default_tokenizer() -> str:
