@@ -8,9 +8,10 @@ import os
 import duckdb
 import pytest
 
-from quayside.plans import alerts, analytics, audits, dashboards, fulfilment, ods, replay, views
+from quayside.plans import alerts, analytics, audits, dashboards, fulfilment, ods, reconciliation, replay, views
 from quayside.plans import audits_sql as A
 from quayside.plans import ods_sql as O
+from quayside.plans import reconciliation_sql as R
 from quayside.plans import views_sql as V
 
 FEEDS = ["order_feed", "order_item_feed", "payment_feed", "review_feed", "product_feed",
@@ -113,6 +114,9 @@ MORE = {
     "customer_repeat_rate": (analytics.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
     "seller_performance": (fulfilment.seller_performance, A.SELLER_PERFORMANCE_SQL),
     "order_status_durations": (fulfilment.order_status_durations, A.ORDER_STATUS_DURATIONS_SQL),
+    "source_clean_reconciliation": (reconciliation.source_clean_reconciliation, R.RECONCILIATION_SQL),
+    "revenue_restatement": (reconciliation.revenue_restatement, R.RESTATEMENT_SQL),
+    "quarantine_retry": (reconciliation.quarantine_retry, R.RETRY_SQL),
     "review_word_count": (analytics.review_word_count, A.REVIEW_WORD_COUNT_SQL),
     "udtf_lateral_join": (analytics.udtf_lateral_join, A.UDTF_LATERAL_JOIN_SQL),
 }
