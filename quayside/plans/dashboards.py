@@ -262,10 +262,10 @@ def dq_success_rate(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
 
 
 def dq_critical_tables(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
-                       views=None) -> DataFrame:
+                       views=None, src=None) -> DataFrame:
     """Number of entities with more than twenty live errors in 24 hours."""
     since = as_of_ts(as_of) - F.expr("INTERVAL 24 HOURS")
-    per_table = (live_errors(spark, base).where(F.col("error_timestamp") >= since)
+    per_table = (live_errors(spark, base, src).where(F.col("error_timestamp") >= since)
                  .groupBy("table_name").count())
     return per_table.agg(F.count_if(F.col("count") > CRITICAL_ABOVE)
                          .alias("critical_tables_count"))

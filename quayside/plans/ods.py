@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import entities as E
 from ..operators import changelog as cl
+from ..session import run_folder
 from ..sources.feeds import read_feed
 
 
@@ -75,9 +76,16 @@ def all_errors(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).dropDuplicates(["table_name", "seq"])
 
 
-def ods_error_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Every rejected after image of the six feeds with its first failed rule."""
-    return all_errors(spark, base)
+def ods_error_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stores the six error tables below `root`, partitioned by error date, and
+    returns every rejected after image with its first failed rule from them."""
+    root = root or run_folder(spark, "error_tables")
+    parts = []
+    for e in E.ALL:
+        errors = entity_errors(spark, base, e).withColumn("error_date", F.to_date("error_timestamp"))
+        errors.write.mode("overwrite").partitionBy("error_date").parquet(f"{root}/{e.name}")
+        parts.append(spark.read.schema(errors.schema).parquet(f"{root}/{e.name}").select(*cl.ERROR_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def unrouted_changes(spark: SparkSession, base: str) -> DataFrame:

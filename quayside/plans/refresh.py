@@ -1,7 +1,7 @@
 """Refresh and store all seventeen views at one as_of.
 
 A refresh first stores the six clean tables and the error rows once (so the
-seventeen views do not each replay the change feeds), then computes every
+seventeen views do not each reduce the changes anew), then computes every
 view from the stored tables and writes it into a new version folder. Only
 after every view is written does the refresh publish its manifest; readers
 take the newest published manifest, so a stored view is replaced only once
@@ -21,23 +21,25 @@ from pyspark.sql import functions as F
 
 from .. import entities as E
 from ..session import run_folder
-from .ods import all_errors, clean
-from .views import DEFAULT_AS_OF, StoredSource, all_view_frames
+from .views import DEFAULT_AS_OF, StoredSource, all_view_frames, source_of
 
 
 def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_OF,
-                  parallelism: int = 8) -> DataFrame:
+                  parallelism: int = 8, src=None) -> DataFrame:
     """Store every view under `store` and publish a manifest; returns it.
-    Up to `parallelism` tables or views are written at the same time."""
+    The tables come from `src`, for example those that the streaming jobs have
+    stored, or else from the change feeds in `base`. Up to `parallelism` tables
+    or views are written at the same time."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = f"{store}/versions/{version}"
-    tables = {e.name: clean(spark, base, e) for e in E.ALL}
-    tables["errors"] = all_errors(spark, base)
+    given = source_of(spark, base, src)
+    tables = {e.name: given.clean(e) for e in E.ALL}
+    tables["errors"] = given.errors()
     # Independent writes run as concurrent Spark jobs that share the cluster.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda item: item[1].write.parquet(f"{root}/tables/{item[0]}"),
                       tables.items()))
-    src = StoredSource(spark, f"{root}/tables")
+    stored = StoredSource(spark, f"{root}/tables")
 
     def store_view(item):
         name, frame = item
@@ -47,7 +49,7 @@ def refresh_views(spark: SparkSession, base: str, store: str, as_of=DEFAULT_AS_O
         return (name, spark.read.parquet(path).count(), path, str(as_of))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        manifest = list(pool.map(store_view, all_view_frames(spark, base, as_of, src).items()))
+        manifest = list(pool.map(store_view, all_view_frames(spark, base, as_of, stored).items()))
     published = spark.createDataFrame(
         manifest, "view_name string, row_count bigint, path string, as_of string")
     # The manifest is written last: a refresh is visible only once complete.
@@ -75,19 +77,21 @@ def read_view(spark: SparkSession, store: str, view_name: str) -> DataFrame:
 class StoredViews:
     """Views of the newest complete refresh in `store`, for the dashboard
     cards (`dashboards.*(..., views=StoredViews(spark, store))`). The error
-    views are stored per entity and read back as their union."""
+    views are stored per entity and read back as their union. All reads use
+    the refresh that was newest when the object was made."""
 
     PER_ENTITY = {"mv_error_trends": "error_trends", "mv_error_summary": "error_summary"}
 
     def __init__(self, spark: SparkSession, store: str):
-        self.spark, self.store = spark, store
+        self.spark = spark
+        self.paths = {row["view_name"]: row["path"] for row in latest_manifest(spark, store).collect()}
 
     def view(self, name: str) -> DataFrame:
         if name in self.PER_ENTITY:
             kind = self.PER_ENTITY[name]
-            parts = [read_view(self.spark, self.store, f"mv_{e.name}_{kind}") for e in E.ALL]
+            parts = [self.spark.read.parquet(self.paths[f"mv_{e.name}_{kind}"]) for e in E.ALL]
             return reduce(DataFrame.unionByName, parts)
-        return read_view(self.spark, self.store, name)
+        return self.spark.read.parquet(self.paths[name])
 
 
 def view_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,

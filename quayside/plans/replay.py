@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from .. import entities as E
 from ..operators import changelog as cl
 from ..operators.ranking import global_rank
+from ..session import run_folder
 from ..sources.feeds import read_feed
 
 
-def error_log(spark: SparkSession, base: str) -> DataFrame:
+def error_log_rows(spark: SparkSession, base: str) -> DataFrame:
     """One log row per quarantined change with a stable id, the number of
     earlier errors of the same record and whether a later valid image of the
     record exists."""
@@ -52,6 +53,13 @@ def error_log(spark: SparkSession, base: str) -> DataFrame:
         F.col("error_timestamp").alias("updated_at"))
 
 
+def error_log(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Stores the error log at `path` and returns the stored table."""
+    path = path or run_folder(spark, "error_log")
+    error_log_rows(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 SEQ_BUCKET = 1 << 16
 
 

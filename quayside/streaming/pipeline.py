@@ -21,12 +21,13 @@ newest snapshot plus the batches after it, which bounds read cost.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..entities import Entity
+from ..entities import ALL, Entity
 from ..operators import changelog as cl
 from ..session import path_exists
 from ..sources.feeds import stream_feed
@@ -76,7 +77,8 @@ def write_batch(batch: DataFrame, batch_id: int, store: EntityStore,
         cl.change_events(judged, e).write.mode("overwrite").parquet(store.batch("events", batch_id))
         if hook:
             hook(batch_id, "events")
-        cl.error_rows(judged, e).write.mode("overwrite").parquet(store.batch("errors", batch_id))
+        (cl.error_rows(judged, e).withColumn("error_date", F.to_date("error_timestamp"))
+         .write.mode("overwrite").partitionBy("error_date").parquet(store.batch("errors", batch_id)))
         if hook:
             hook(batch_id, "errors")
         cl.unrouted_rows(judged, e).write.mode("overwrite").parquet(
@@ -108,6 +110,15 @@ def start_entity_stream(spark: SparkSession, entity: Entity, source: str, store_
     return writer.start()
 
 
+def start_all_entities(spark: SparkSession, source_root: str, store_root: str, checkpoint_root: str,
+                       on_commit: dict[str, CommitHook] | None = None, **options) -> list:
+    """Start the streaming jobs of all six entities. Each reads the folder of
+    its name below `source_root`; `on_commit` has hooks by entity name and
+    `options` are those of `start_entity_stream`."""
+    return [start_entity_stream(spark, e, f"{source_root}/{e.name}", store_root, f"{checkpoint_root}/{e.name}",
+                                on_commit=(on_commit or {}).get(e.name), **options) for e in ALL]
+
+
 def _committed_ids(spark: SparkSession, store: EntityStore) -> DataFrame:
     return (spark.read.schema("committed_batch long, batch_id long")
             .parquet(store.folder("commits")).select("batch_id").distinct())
@@ -117,9 +128,10 @@ def _committed(spark: SparkSession, store: EntityStore, kind: str, schema,
                after_batch: int = -1) -> DataFrame:
     if not path_exists(spark, store.folder("commits")):
         return spark.createDataFrame([], schema)
+    names = schema.names.copy()
     commits = _committed_ids(spark, store).where(F.col("batch_id") > after_batch)
     rows = spark.read.schema(schema.add("batch_id", "long")).parquet(store.folder(kind))
-    return rows.join(commits, "batch_id", "left_semi").drop("batch_id")
+    return rows.join(commits, "batch_id", "left_semi").select(*names)
 
 
 def latest_snapshot(spark: SparkSession, store: EntityStore) -> int:
@@ -144,6 +156,11 @@ def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return events
 
 
+def all_stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+    """Events of all committed batches, read without any snapshot."""
+    return _committed(spark, EntityStore(root, entity), "events", event_schema(spark, entity))
+
+
 def stored_clean(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     """The entity's clean table as of the last committed batch."""
     return cl.latest_state(stored_events(spark, root, entity), entity)
@@ -158,6 +175,10 @@ class StreamStoreSource:
     def clean(self, entity: Entity) -> DataFrame:
         return stored_clean(self.spark, self.root, entity)
 
+    def errors(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            stored_errors(self.spark, self.root, e).select(*cl.ERROR_COLUMNS) for e in ALL])
+
 
 def stored_errors(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     errors = _committed(spark, EntityStore(root, entity), "errors", error_schema(spark, entity))

@@ -30,6 +30,8 @@ def arrival_chunks(df: DataFrame, time_col: str, chunks: int = CHUNKS) -> list[D
     """Split rows into `chunks` consecutive arrival-time ranges."""
     bounds = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:  # no rows
+        return [df] * chunks
     step = (hi - lo) / chunks
     cuts = [lo + step * i for i in range(1, chunks)]
     parts = []
