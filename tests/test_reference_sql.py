@@ -132,8 +132,8 @@ def test_more_match_reference_sql(spark, folder, name):
     assert rows_of(got.collect()) == rows_of(want.fetchall())
 
 
-def test_co_purchase_grid_path_matches(spark, folder):
-    """Every order with more than one kept product takes the sliced grid."""
-    got = analytics.co_purchase_pairs(spark, folder, big_order=1, slices=3)
+def test_co_purchase_pairs_of_sliced_orders_match(spark, folder):
+    """Slices of one product cut every order with several products."""
+    got = analytics.co_purchase_pairs(spark, folder, slice_size=1)
     want = duck(folder).execute(A.CO_PURCHASE_PAIRS_SQL)
     assert rows_of(got.collect()) == rows_of(want.fetchall())
