@@ -3,7 +3,7 @@
 Documents are labelled as a whole. In a bounded sample of labelled documents,
 words with a part that hardly occurs outside toxic documents are labelled
 toxic. A random field with two states learns from these word sequences how far
-to trust such parts, by the share of toxic documents that have them, and how
+to trust such parts, by the number of toxic documents that have them, and how
 toxic words follow each other. Its forward-backward marginals tag the words of
 every document, and a logistic curve turns a document's highest marginal and
 expected number of toxic words into its score.
@@ -12,7 +12,9 @@ expected number of toxic words into its score.
 from __future__ import annotations
 
 import re
+from heapq import nsmallest
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>-–—…*#%&$|/\\"
 STEPS = 64  # words in a sequence
 PART = 5  # characters
 LEVELS = 10
+EVIDENCE = 8.0  # least log-likelihood ratio against chance
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 4000  # most labelled documents that are fitted
 RESULT = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
@@ -116,17 +119,31 @@ class ToxicTagger:
         return float(1 / (1 + np.exp(-np.clip(self.curve @ self.evidence(toxic), -30, 30))))
 
 
+def without_copies(documents: list[list[str]], labels: np.ndarray, size: int = 3, most: int = 16) -> list[int]:
+    """Places of the documents that are no near copies of earlier ones with the
+    same label. Copies share the `most` smallest hashes of their word windows;
+    counted one by one, they would make every rare word in them look telling."""
+    kept, seen = [], {label: set() for label in set(labels.tolist())}
+    for i, words in enumerate(documents):
+        windows = {crc32(" ".join(words[at:at + size]).encode()) for at in range(max(1, len(words) - size + 1))}
+        sketch, known = nsmallest(most, windows), seen[int(labels[i])]
+        if 2 * sum(value in known for value in sketch) <= len(sketch):
+            kept.append(i)
+        known.update(sketch)
+    return kept
+
+
 def toxic_parts(documents: list[list[str]], labels: np.ndarray) -> dict[str, int]:
-    """Word parts found in several toxic documents and almost only in these.
-    Each doubling of the share of toxic documents with a part is a level."""
+    """Word parts found almost only in toxic documents, and in more of these
+    than chance explains. How many that takes does not depend on the number of
+    toxic documents, so the words of a rare language count as well. Each
+    doubling of the number of toxic documents with a part is a level."""
     toxic: dict[str, int] = {}
     for words, label in zip(documents, labels):
         if label:
             for part in set(chain.from_iterable(map(word_parts, set(words)))):
                 toxic[part] = toxic.get(part, 0) + 1
-    total = labels.sum()
-    least = max(3, 0.02 * total)
-    toxic = {part: n for part, n in toxic.items() if n >= least}
+    toxic = {part: n for part, n in toxic.items() if n >= 3}
     clean = dict.fromkeys(toxic, 0)
     parts_of: dict[str, list[str]] = {}
     for words, label in zip(documents, labels):
@@ -138,12 +155,20 @@ def toxic_parts(documents: list[list[str]], labels: np.ndarray) -> dict[str, int
                 present.update(parts_of[word])
             for part in present:
                 clean[part] += 1
-    return {part: max(1, LEVELS + int(np.log2(n / total))) for part, n in toxic.items() if n >= 9 * clean[part]}
+    share = min(max(labels.mean(), 1e-9), 0.5) if len(labels) else 0.5
+
+    def evidence(n: int, others: int) -> float:
+        found = n / (n + others)
+        return n * np.log(found / share) + (others * np.log((1 - found) / (1 - share)) if others else 0.0)
+
+    return {part: min(LEVELS, n.bit_length() - 1) for part, n in toxic.items()
+            if n >= 9 * clean[part] and evidence(n, clean[part]) >= EVIDENCE}
 
 
 def fit_field(levels: np.ndarray, truth: np.ndarray, valid: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the levels and of state changes with the highest penalised
-    likelihood for the labelled sequences."""
+    likelihood for the labelled sequences. The weight of a level that
+    does not occur follows from its neighbours that do."""
     weights, transitions, squares = np.zeros(LEVELS + 1), np.zeros((2, 2)), np.full(LEVELS + 5, 1e-8)
     follows = valid[:, 1:]
     observed = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)])
@@ -154,6 +179,9 @@ def fit_field(levels: np.ndarray, truth: np.ndarray, valid: np.ndarray, rounds:
         squares += slope ** 2
         step = slope / np.sqrt(squares)
         weights, transitions = weights + step[:-4], transitions + step[-4:].reshape(2, 2)
+    occurring = np.setdiff1d(levels[valid], [0])
+    if len(occurring):
+        weights[1:] = np.interp(np.arange(1, LEVELS + 1), occurring, weights[occurring])
     return weights, transitions
 
 
@@ -161,12 +189,15 @@ def fit_tagger(texts: list[str], labels: list[int], rounds: int = 60, sequences:
     """Fits the random field and the score curve.
 
     Each half of the documents is labelled with parts found in the other half,
-    so parts that are toxic by chance show up in clean documents. At most
+    so parts that are toxic by chance show up in clean documents. Near copies
+    are left out, as they would lie in both halves. At most
     `sequences` word sequences are used, those with such parts first. Without
     toxic examples, no word is toxic.
     """
     labels = np.array(labels, np.int64)
     documents = [WORD.findall(text or "") for text in texts]
+    kept = without_copies(documents, labels)
+    texts, documents, labels = [texts[i] for i in kept], [documents[i] for i in kept], labels[kept]
     if labels.sum() < 2:
         return ToxicTagger({}, np.full(LEVELS + 1, -8.0), np.zeros((2, 2)))
     half = np.zeros(len(labels), np.int64)

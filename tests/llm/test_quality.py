@@ -77,6 +77,29 @@ def test_tagger_finds_the_offending_words():
     assert tagger.score(toxic) > 0.5 > tagger.score(tagger.tag([["w1", "w2"]])[0])
 
 
+def test_tagger_learns_the_words_of_a_rare_language():
+    # Made-up texts; "grubl" and "zworf..." stand for insults. Few toxic documents are in the second language.
+    rng = np.random.default_rng(3)
+
+    def text(i, toxic):
+        rare = i % 67 == 0
+        words = [f"{'v' if rare else 'w'}{n}" for n in rng.integers(0, 300, 40)]
+        if toxic:
+            words[int(rng.integers(40))] = f"zworf{rng.integers(9)}" if rare else "grubl"
+        return " ".join(words)
+
+    labels = [int(i % 5 == 0) for i in range(3000)]
+    texts = [text(i // 5 if label else i, label) for i, label in enumerate(labels)]
+    copied = "v1 " + " ".join(f"once{n}" for n in range(40))
+    tagger = fit_tagger(texts + [f"{copied} {i}" for i in range(12)], labels + [1] * 12)
+
+    def score(words):
+        return tagger.score(tagger.tag([words.split()])[0])
+
+    assert score("v1 v2 zworf3 v4") > 0.5 and score("w1 w2 grubl w4") > 0.5
+    assert score("v1 v2 v3 v4") < 0.5 and score("w1 once7 w3 w4") < 0.5  # copies alone make no word toxic
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     labels = {row["doc_id"]: row["toxic"] for row in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     rows = [row for row in document_toxicity(spark, sf01).collect() if row["held_out"] and row["doc_id"] in labels]
