@@ -1,10 +1,11 @@
 """Quality rules for documents and for the hosts they come from.
 
-Rules on single texts find short and repetitive documents. Per host, the share
+Rules on single texts find short and repetitive documents, and those full of
+symbols or copied lines, wherever they come from. Per host, the share
 of documents that fail each rule is drawn towards the typical share of all
 hosts by a beta prior that is fitted to the hosts themselves, so a host with
 few documents is not judged by chance. A host fails when such a share is too
-high, and its verdict goes back to its documents.
+high, and then its other documents go as well.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def host_verdicts(work: Workspace, judged: DataFrame) -> DataFrame:
 
 def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """`docs` as the struct `doc`, with its measures `m`, `base_failed` (short
-    or repetitive) and `kept`: neither the document nor its host fails.
+    or repetitive) and `kept`: the document breaks no rule and its host does not fail.
 
     `docs` has text and source, the document's host. Null texts have no words.
     Documents without a source are judged on their own.
@@ -114,9 +115,10 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     judged = measured.where("host is not null").select("host", *[broken.alias(rule) for rule, broken in rules.items()])
     verdicts = host_verdicts(Workspace(spark, "host_rules"), judged)
     base_failed = rules["short"] | rules["repetitive"]
+    own_failed = base_failed | rules["symbols"] | rules["copied_lines"]
     return (measured.join(verdicts, "host", "left")
             .select("doc", "m", base_failed.alias("base_failed"),
-                    (~base_failed & ~F.coalesce("host_failed", F.lit(False))).alias("kept")))
+                    (~own_failed & ~F.coalesce("host_failed", F.lit(False))).alias("kept")))
 
 
 def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_a_bad_host_takes_its_documents_along(spark):
     assert kept == {i for i, text, host in rows if host != "bad" and text != "too short"}
 
 
+def test_junk_on_a_mixed_host_goes_alone(spark):
+    # Made-up texts: one full of symbols, one with the same short line over and over between other words.
+    good = " ".join(f"word{i}" for i in range(60))
+    symbols = " ".join(f"w{i}#$%" for i in range(60))
+    copied = "\n".join(f"only{i} a{i}\nmore" for i in range(40))
+    texts = {0: symbols, 1: copied}
+    rows = [(i, texts.get(i % 10, good), "mixed" if i < 100 else None) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = judge_documents(spark, docs).select("doc.doc_id", "base_failed", "kept").collect()
+    assert not any(row["base_failed"] for row in judged)
+    assert {row["doc_id"] for row in judged if row["kept"]} == {i for i, text, _ in rows if text == good}
+
+
 def test_rules_on_odd_rows(spark):
     docs = documents(spark)
     assert judge_documents(spark, docs).count() == docs.count()
