@@ -2,9 +2,9 @@
 
 * `late_delivery_model`: will a clean order arrive after its estimate?
   Features known at purchase time; trained on delivered orders bought
-  before a time cut, scored on those bought after it.
+  before a time cut; scores every order, open ones too.
 * `review_score_model`: a review's score from its title and comment text
-  (TF-IDF and multinomial logistic regression), with a held-out split.
+  (TF-IDF and multinomial logistic regression); scores every review with text.
 * `customer_value_clusters`: k-means on recency, frequency and spend.
 * `category_demand_forecast`: next week's daily item rows per category
   group from the same weekday of recent weeks.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -77,49 +77,54 @@ def balanced(rows: DataFrame, label: str) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, base: str, holdout_fraction: float = 0.25) -> DataFrame:
-    """Train on earlier delivered orders, score later ones: order_id, label,
-    predicted probability of lateness and the predicted class."""
-    rows = late_delivery_features(spark, base).where(
-        F.col("late").isNotNull() & F.col("promised_days").isNotNull())
-    stamped = rows.withColumn("_t", F.unix_micros(F.col("purchased_at").cast("timestamp")))
-    cut = stamped.approxQuantile("_t", [1 - holdout_fraction], 0.001)[0]
-    test = stamped.where(F.col("_t") >= cut)
-    train = balanced(stamped.where(F.col("_t") < cut), "late")
+    """Train on earlier delivered orders, score all clean orders: order_id,
+    label (null while an order is open), predicted probability of lateness, the
+    predicted class and `held_out`, true for orders that were not learned from."""
+    stamped = late_delivery_features(spark, base).withColumn(
+        "_t", F.unix_micros(F.col("purchased_at").cast("timestamp")))
+    known = F.col("late").isNotNull() & F.col("promised_days").isNotNull()
+    cut = stamped.where(known).approxQuantile("_t", [1 - holdout_fraction], 0.001)[0]
+    rows = stamped.withColumn("held_out", ~F.coalesce(known & (F.col("_t") < cut), F.lit(False)))
+    train = balanced(rows.where(~F.col("held_out")), "late")
+    dated = ["hour", "weekday", "promised_days"]  # null where an order lacks a date
     numeric = ["hour", "weekday", "promised_days", "n_items", "items_value", "freight", "paid",
                "n_payments"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="state_region", outputCol="_region_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_region_ix"], outputCols=["_region"]),
-        VectorAssembler(inputCols=numeric + ["_region"], outputCol="_raw"),
+        Imputer(inputCols=dated, outputCols=[f"_{name}" for name in dated]),
+        VectorAssembler(inputCols=[f"_{name}" if name in dated else name for name in numeric] + ["_region"],
+                        outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(labelCol="late", featuresCol="features", weightCol="_weight", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(rows)
     return scored.select("order_id", "purchased_at", F.col("late").cast("int").alias("late"),
                          vector_to_array("probability")[1].alias("p_late"),
-                         F.col("prediction").cast("int").alias("predicted_late"))
+                         F.col("prediction").cast("int").alias("predicted_late"), "held_out")
 
 
 def review_texts(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct review images with a valid score and some comment text."""
+    """Distinct review images with some comment text; invalid scores are null."""
     ch = read_feed(spark, base, E.REVIEWS).dropDuplicates(["seq"])
     text = F.concat_ws(" ", F.col("after.review_comment_title"),
                        F.col("after.review_comment_message"))
-    return (ch.where(F.col("after.review_score").between(1, 5))
-            .select("seq", F.col("after.review_id").alias("review_id"),
-                    F.col("after.review_score").cast("double").alias("score"),
+    score = F.col("after.review_score")
+    return (ch.select("seq", F.col("after.review_id").alias("review_id"),
+                    F.when(score.between(1, 5), score.cast("double")).alias("score"),
                     text.alias("text"))
             .where(F.length(F.trim("text")) > 0))
 
 
 def review_score_model(spark: SparkSession, base: str, test_share: int = 20) -> DataFrame:
     """TF-IDF + multinomial logistic regression from comment text to score.
-    Reviews whose id hashes into the last `test_share` percent are held out and
-    scored: seq, review_id, score, predicted score."""
-    rows = review_texts(spark, base).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.coalesce("review_id", F.lit(""))), F.lit(100)))
-    train, test = rows.where(F.col("_bucket") >= test_share), rows.where(F.col("_bucket") < test_share)
+    Reviews without a valid score and those whose id hashes into the first
+    `test_share` percent are not learned from (`held_out`). All are scored:
+    seq, review_id, score, predicted score, held_out."""
+    bucket = F.pmod(F.xxhash64(F.coalesce("review_id", F.lit(""))), F.lit(100))
+    rows = review_texts(spark, base).withColumn("held_out", F.col("score").isNull() | (bucket < test_share))
+    train = rows.where(~F.col("held_out"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{M}\\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 18),
@@ -128,9 +133,9 @@ def review_score_model(spark: SparkSession, base: str, test_share: int = 20) ->
                            maxIter=60, regParam=0.02),
     ])
     model = pipeline.fit(train)
-    return (model.transform(test)
+    return (model.transform(rows)
             .select("seq", "review_id", F.col("score").cast("int").alias("review_score"),
-                    F.col("prediction").cast("int").alias("predicted_score")))
+                    F.col("prediction").cast("int").alias("predicted_score"), "held_out"))
 
 
 def rfm(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

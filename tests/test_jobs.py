@@ -109,6 +109,18 @@ def test_models_produce_held_out_predictions(spark, sf01):
     assert len(forecast) == 7 * len(groups) and all(r.forecast_items >= 0 for r in forecast)
 
 
+def test_models_score_every_order_and_review(spark, sf01):
+    late = models.late_delivery_model(spark, sf01).collect()
+    assert sorted(r.order_id for r in late) == sorted(r.order_id for r in models.live_clean(spark, sf01, models.E.ORDERS).select("order_id").collect())
+    still_open = [r for r in late if r.late is None]
+    assert still_open and all(r.held_out and r.p_late is not None for r in still_open)
+    assert {r.held_out for r in late if r.late is not None} == {True, False}
+    reviews = models.review_score_model(spark, sf01).collect()
+    assert len(reviews) == models.review_texts(spark, sf01).count()
+    assert {r.held_out for r in reviews} == {True, False}
+    print("orders", len(late), sum(r.held_out and r.late is not None for r in late), "reviews", len(reviews), sum(r.held_out and r.review_score is not None for r in reviews))
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
