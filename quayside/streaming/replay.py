@@ -27,11 +27,12 @@ CHUNKS = 4
 
 
 def arrival_chunks(df: DataFrame, time_col: str, chunks: int = CHUNKS) -> list[DataFrame]:
-    """Split rows into `chunks` consecutive arrival-time ranges."""
+    """Split rows into `chunks` consecutive arrival-time ranges. Rows without a
+    time are in the last one."""
     bounds = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:  # no rows
-        return [df] * chunks
+    if lo is None:  # no row has a time
+        return [df.where(F.lit(False))] * (chunks - 1) + [df]
     step = (hi - lo) / chunks
     cuts = [lo + step * i for i in range(1, chunks)]
     parts = []
@@ -41,6 +42,8 @@ def arrival_chunks(df: DataFrame, time_col: str, chunks: int = CHUNKS) -> list[D
             cond = cond & (F.col(time_col) >= F.lit(cuts[i - 1]).cast("timestamp_ntz"))
         if i < chunks - 1:
             cond = cond & (F.col(time_col) < F.lit(cuts[i]).cast("timestamp_ntz"))
+        else:
+            cond = cond | F.col(time_col).isNull()
         parts.append(df.where(cond))
     return parts
 
