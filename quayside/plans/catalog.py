@@ -2,8 +2,8 @@
 
 Creates the two databases and one table per entity in each, if absent, as
 Parquet tables stored below a given folder and filled from the change
-feeds, then lists every column of every table. Re-running on the same folder adds nothing: a
-table that already exists is left as it is.
+feeds, then lists every column of every table. A table that already exists is
+left as it is, whoever made it.
 """
 
 from __future__ import annotations
@@ -21,17 +21,10 @@ CLEAN_DB = "ods_clean"
 ERROR_DB = "ods_error"
 
 
-def ensure_table(spark: SparkSession, name: str, rows: DataFrame, path: str, base: str) -> None:
-    """Create `name` from `rows` at `path` unless the catalog has it for the
-    feeds in `base`. A table of other feeds leaves the catalog; its files stay."""
-    if spark.catalog.tableExists(name):
-        known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-        if known.get("feeds") == base:
-            return
-        spark.sql(f"DROP TABLE {name}")
-    rows.write.format("parquet").option("path", path).saveAsTable(name)
-    quoted = base.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('feeds' = '{quoted}')")
+def ensure_table(spark: SparkSession, name: str, rows: DataFrame, path: str) -> None:
+    """Create `name` from `rows` at `path` unless the catalog has such a table."""
+    if not spark.catalog.tableExists(name):
+        rows.write.format("parquet").option("path", path).saveAsTable(name)
 
 
 def bootstrap_catalog(spark: SparkSession, base: str, root: str) -> None:
@@ -39,11 +32,9 @@ def bootstrap_catalog(spark: SparkSession, base: str, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for e in E.ALL:
         judged = cl.judged(read_feed(spark, base, e), e)
-        ensure_table(spark, f"{CLEAN_DB}.ods_{e.name}",
-                     cl.latest_state(cl.change_events(judged, e), e),
-                     f"{root}/{CLEAN_DB}/ods_{e.name}", base)
-        ensure_table(spark, f"{ERROR_DB}.ods_{e.name}_error", cl.error_rows(judged, e),
-                     f"{root}/{ERROR_DB}/ods_{e.name}_error", base)
+        ensure_table(spark, f"{CLEAN_DB}.ods_{e.name}", cl.latest_state(cl.change_events(judged, e), e),
+                     f"{root}/{CLEAN_DB}/ods_{e.name}")
+        ensure_table(spark, f"{ERROR_DB}.ods_{e.name}_error", cl.error_rows(judged, e), f"{root}/{ERROR_DB}/ods_{e.name}_error")
 
 
 def describe_catalog(spark: SparkSession) -> DataFrame:

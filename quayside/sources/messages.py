@@ -77,10 +77,15 @@ def json_messages(spark: SparkSession, base: str) -> DataFrame:
     return parsed(distinct_messages(msgs))
 
 
+def json_type_of(value: Column) -> Column:
+    """Type name of a JSON value, NULL where there is none."""
+    return F.schema_of_variant(value)
+
+
 def json_type(v: Column, path: str) -> Column:
     """Type name of the JSON value at `path` ('STRING', 'BIGINT', 'VOID' for
     JSON null ...), NULL when the path is missing."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+    return json_type_of(F.variant_get(v, path, "variant"))
 
 
 def json_string(v: Column, path: str) -> Column:

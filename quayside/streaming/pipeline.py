@@ -52,18 +52,31 @@ def unrouted_schema(spark: SparkSession, entity: Entity):
     return cl.unrouted_rows(cl.judged(_empty_changes(spark, entity), entity), entity).schema
 
 
-class EntityStore:
-    """Folders of one entity's stored batches below `root`."""
+class BatchStore:
+    """Folders below `root` that hold what a stream wrote, batch by batch."""
 
-    def __init__(self, root: str, entity: Entity):
-        self.root, self.entity = root.rstrip("/"), entity
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
 
     def folder(self, kind: str) -> str:
-        return f"{self.root}/{self.entity.name}/{kind}"
+        return f"{self.root}/{kind}"
 
     def batch(self, kind: str, batch_id: int) -> str:
         return f"{self.folder(kind)}/batch_id={batch_id}"
 
+    def commit(self, spark: SparkSession, batch_id: int) -> None:
+        """Makes a batch visible to readers."""
+        spark.createDataFrame([(batch_id,)], "committed_batch long").write.mode("overwrite").parquet(
+            self.batch("commits", batch_id))
+
+
+class EntityStore(BatchStore):
+    """Folders of one entity's stored batches below `root`."""
+
+    def __init__(self, root: str, entity: Entity):
+        super().__init__(f"{root.rstrip('/')}/{entity.name}")
+        self.entity = entity
+
 
 def write_batch(batch: DataFrame, batch_id: int, store: EntityStore,
                 hook: Hook | None = None, on_commit: CommitHook | None = None) -> None:
@@ -83,8 +96,7 @@ def write_batch(batch: DataFrame, batch_id: int, store: EntityStore,
             hook(batch_id, "errors")
         cl.unrouted_rows(judged, e).write.mode("overwrite").parquet(
             store.batch("unrouted", batch_id))
-        spark.createDataFrame([(batch_id,)], "committed_batch long").write.mode(
-            "overwrite").parquet(store.batch("commits", batch_id))
+        store.commit(spark, batch_id)
         if hook:
             hook(batch_id, "committed")
         if on_commit:
@@ -119,13 +131,14 @@ def start_all_entities(spark: SparkSession, source_root: str, store_root: str, c
                                 on_commit=(on_commit or {}).get(e.name), **options) for e in ALL]
 
 
-def _committed_ids(spark: SparkSession, store: EntityStore) -> DataFrame:
+def _committed_ids(spark: SparkSession, store: BatchStore) -> DataFrame:
     return (spark.read.schema("committed_batch long, batch_id long")
             .parquet(store.folder("commits")).select("batch_id").distinct())
 
 
-def _committed(spark: SparkSession, store: EntityStore, kind: str, schema,
-               after_batch: int = -1) -> DataFrame:
+def committed_rows(spark: SparkSession, store: BatchStore, kind: str, schema,
+                   after_batch: int = -1) -> DataFrame:
+    """Rows of `kind` that committed batches after `after_batch` hold."""
     if not path_exists(spark, store.folder("commits")):
         return spark.createDataFrame([], schema)
     names = schema.names.copy()
@@ -148,7 +161,7 @@ def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     after it."""
     store = EntityStore(root, entity)
     upto = latest_snapshot(spark, store)
-    events = _committed(spark, store, "events", event_schema(spark, entity), after_batch=upto)
+    events = committed_rows(spark, store, "events", event_schema(spark, entity), after_batch=upto)
     if upto >= 0:
         snapshot = spark.read.schema(event_schema(spark, entity)).parquet(
             f"{store.folder('snapshots')}/upto={upto}")
@@ -158,7 +171,7 @@ def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
 
 def all_stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     """Events of all committed batches, read without any snapshot."""
-    return _committed(spark, EntityStore(root, entity), "events", event_schema(spark, entity))
+    return committed_rows(spark, EntityStore(root, entity), "events", event_schema(spark, entity))
 
 
 def stored_clean(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
@@ -181,12 +194,12 @@ class StreamStoreSource:
 
 
 def stored_errors(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
-    errors = _committed(spark, EntityStore(root, entity), "errors", error_schema(spark, entity))
+    errors = committed_rows(spark, EntityStore(root, entity), "errors", error_schema(spark, entity))
     return errors.dropDuplicates(["seq"])
 
 
 def stored_unrouted(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
-    rows = _committed(spark, EntityStore(root, entity), "unrouted",
+    rows = committed_rows(spark, EntityStore(root, entity), "unrouted",
                       unrouted_schema(spark, entity))
     return rows.dropDuplicates(["seq"])
 

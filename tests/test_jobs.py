@@ -166,6 +166,13 @@ def test_catalog_bootstrap_is_idempotent(spark, sf001, tmp_path):
     assert n == ods.ods_orders_sync(spark, sf001).count()
 
 
+def test_existing_tables_are_left_alone(spark, tmp_path):
+    from quayside.plans.catalog import ensure_table
+    spark.createDataFrame([(1, "mine")], "id int, note string").write.saveAsTable("default.kept_orders")
+    ensure_table(spark, "default.kept_orders", spark.range(3), str(tmp_path / "other"))
+    assert [tuple(row) for row in spark.table("default.kept_orders").collect()] == [(1, "mine")]
+
+
 def test_cards_read_stored_views_like_computed_ones(spark, sf001, tmp_path):
     from quayside.plans import dashboards as d
     from quayside.plans import refresh
