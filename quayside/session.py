@@ -71,10 +71,46 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/quayside/{job}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path as its own file system (HDFS, object store or local) names it, and that file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, asked of the path's own file system (HDFS,
-    object store or local), as the executors see it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether `path` exists, as the executors see it."""
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`, none if it doesn't exist."""
+    hpath, fs = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file, which appears under its name only once complete."""
+    hpath, fs = _file_system(spark, path)
+    draft = hpath.suffix(".draft")
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(hpath):  # the note of a repeated batch
+        fs.delete(hpath, False)
+    fs.rename(draft, hpath)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    hpath, fs = _file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """For folders that the caller made itself in this run."""
+    hpath, fs = _file_system(spark, path)
+    fs.delete(hpath, True)

@@ -1,74 +1,101 @@
 """Daily order metrics kept current from the order and payment streams.
 
-Streaming joins and aggregates cannot take rows back, and the daily metrics
-need exactly that: an order that changes status, date or validity, or a
-payment that is replaced, must leave its old date's row. So after every
-committed batch of either stream, the dates the batch touched are
-recomputed from the current clean tables and stored as a new update; a date
-left without pairs gets a tombstone. The current metrics are the latest
-update of every date. Late changes are never dropped: an old order simply
-recomputes its old date.
+An order that changes status, date or validity, or a payment that is replaced, must
+leave its old date's figures. So a batch brings signed deltas: what its orders
+counted for before is taken back and what they count for now is added to the stored
+counts and cents of the dates concerned. Only the orders that a batch names are
+looked up, in a store of the latest order and payment events by order, and late
+changes need no special care.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import entities as E
-from ..plans.views import mv_realtime_daily_metrics
-from .pipeline import StreamStoreSource, stored_clean
-
-METRIC_COLUMNS = ["order_date", "daily_orders", "delivered_orders", "cancelled_orders",
-                  "shipped_orders", "processing_orders", "late_delivery_orders",
-                  "total_delivered_orders", "daily_revenue", "avg_order_value"]
-
-
-class DailyMetricsMaintainer:
-    def __init__(self, spark: SparkSession, store_root: str, metrics_dir: str):
-        self.spark, self.store_root, self.metrics_dir = spark, store_root, metrics_dir
-
-    def dates_of_order_batch(self, judged: DataFrame) -> DataFrame:
-        """Purchase dates named by the old and new images of order changes."""
-        return (judged.select(F.explode(F.array(
-            F.to_date("before.order_purchase_timestamp"),
-            F.to_date("after.order_purchase_timestamp"))).alias("order_date"))
-            .where(F.col("order_date").isNotNull()).distinct())
-
-    def dates_of_payment_batch(self, judged: DataFrame) -> DataFrame:
-        """Purchase dates of the clean orders that payment changes refer to."""
-        ids = (judged.select(F.explode(F.array("before.order_id", "after.order_id"))
-                             .alias("order_id")).where(F.col("order_id").isNotNull()).distinct())
-        orders = stored_clean(self.spark, self.store_root, E.ORDERS)
-        return (orders.join(ids, "order_id", "left_semi")
-                .select(F.to_date("order_purchase_timestamp").alias("order_date")).distinct())
-
-    def update(self, dates: DataFrame) -> None:
-        """Recompute the given dates and store them as one new update."""
-        src = StreamStoreSource(self.spark, self.store_root)
-        fresh = (mv_realtime_daily_metrics(self.spark, "", src)
-                 .join(dates, "order_date", "left_semi"))
-        gone = (dates.join(fresh.select("order_date"), "order_date", "left_anti")
-                .select("order_date", F.lit(True).alias("_gone")))
-        rows = (fresh.withColumn("_gone", F.lit(False))
-                .unionByName(gone, allowMissingColumns=True))
-        stamp = f"{time.time_ns():020d}"
-        rows.write.parquet(f"{self.metrics_dir}/update={stamp}")
-
-    def on_orders(self, batch_id: int, judged: DataFrame) -> None:
-        self.update(self.dates_of_order_batch(judged))
-
-    def on_payments(self, batch_id: int, judged: DataFrame) -> None:
-        self.update(self.dates_of_payment_batch(judged))
+from ..functions.money import r2_avg, r2_sum, to_cents
+from ..operators import changelog as cl
+from ..sources.feeds import stream_feed
+from .keyed_store import KeyedStore, hashed
+
+EVENTS = ("order_id string, payment_type string, seq long, kind int, live boolean, order_date date, order_status string, "
+          "late boolean, compared boolean, cents long")
+COUNTS = ["daily_orders", "delivered_orders", "cancelled_orders", "shipped_orders", "processing_orders",
+          "late_delivery_orders", "total_delivered_orders"]
+TOTALS = "order_date date, " + ", ".join(f"{name} long" for name in [*COUNTS, "cents"])
+
+
+def order_events(changes: DataFrame) -> DataFrame:
+    """Upserts and removals of clean orders, with what the metrics need; their payment_type is empty."""
+    delivered, estimated = F.col("row.order_delivered_customer_date"), F.col("row.order_estimated_delivery_date")
+    return cl.change_events(cl.judged(changes, E.ORDERS), E.ORDERS).select(
+        "order_id", F.lit("").alias("payment_type"), "seq", "kind", (F.col("row.is_deleted") == F.lit(False)).alias("live"),
+        F.to_date("row.order_purchase_timestamp").alias("order_date"), "row.order_status", (delivered > estimated).alias("late"),
+        (delivered.isNotNull() & estimated.isNotNull()).alias("compared"), F.lit(None).cast("long").alias("cents"))
+
+
+def payment_events(changes: DataFrame) -> DataFrame:
+    """Upserts and removals of clean payments."""
+    return cl.change_events(cl.judged(changes, E.PAYMENTS), E.PAYMENTS).select(
+        "order_id", "payment_type", "seq", "kind", (F.col("row.is_deleted") == F.lit(False)).alias("live"),
+        to_cents(F.col("row.payment_value")).alias("cents"))
+
+
+def latest_events(events: DataFrame) -> DataFrame:
+    """The last event of every order and of every payment."""
+    rest = [name for name in events.columns if name not in ("order_id", "payment_type")]
+    return (events.groupBy("order_id", "payment_type").agg(F.max_by(F.struct(*rest), F.struct("seq", "kind")).alias("e"))
+            .select("order_id", "payment_type", "e.*"))
+
+
+def date_totals(events: DataFrame, sign: int) -> DataFrame:
+    """`sign` times what orders with latest `events` count for on their dates. An
+    order counts once for each of its payments."""
+    stands = (F.col("kind") == cl.UPSERT) & F.col("live")
+    paid = stands & (F.col("payment_type") != "")
+    order = F.max(F.when(stands & (F.col("payment_type") == ""), F.struct("order_date", "order_status", "late", "compared")))
+    orders = (events.groupBy("order_id").agg(order.alias("o"), F.count_if(paid).alias("n"), F.sum(F.when(paid, F.col("cents"))).alias("cents"))
+              .where("o is not null and n > 0").select("o.*", (sign * F.col("n")).alias("n"), (sign * F.col("cents")).alias("cents")))
+    status = F.col("order_status")
+    counted = [F.lit(True), status == "delivered", status == "cancelled", status == "shipped", status == "processing",
+               F.col("late"), F.col("compared")]
+    return orders.select("order_date", *[F.when(when, F.col("n")).otherwise(0).alias(name) for name, when in zip(COUNTS, counted)], "cents")
+
+
+class DailyMetrics:
+    """The stored metrics below `root` and the events they rest on."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+        self.spark = spark
+        self.events = KeyedStore(spark, f"{root}/events", EVENTS, hashed("order_id", buckets=buckets))
+        self.totals = KeyedStore(spark, f"{root}/totals", TOTALS, F.date_format("order_date", "yyyy-MM"))
+
+    def apply(self, batch_id: int, events: DataFrame) -> None:
+        """Updates the metrics by one batch of order and payment events."""
+        events = events.persist()
+        try:
+            named = events.select("order_id").distinct()
+            old, new = self.events.update(batch_id, events, lambda stored: latest_events(stored.unionByName(events)))
+            deltas = date_totals(old.join(named, "order_id", "left_semi"), -1).unionByName(
+                date_totals(new.join(named, "order_id", "left_semi"), 1))
+            sums = [F.sum(name).alias(name) for name in [*COUNTS, "cents"]]
+            deltas = deltas.groupBy("order_date").agg(*sums).persist()
+            self.totals.update(batch_id, deltas, lambda stored: stored.unionByName(deltas).groupBy("order_date").agg(*sums)
+                               .where("daily_orders > 0"))
+            deltas.unpersist()
+        finally:
+            events.unpersist()
+
+    def start(self, orders: str, payments: str, checkpoint: str, processing_time: str | None = None):
+        """Follows the change files that land in two folders, in one stream so that
+        every batch sees settled figures."""
+        events = order_events(stream_feed(self.spark, orders, E.ORDERS)).unionByName(
+            payment_events(stream_feed(self.spark, payments, E.PAYMENTS)), allowMissingColumns=True)
+        writer = (events.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, batch_id: self.apply(batch_id, batch)))
+        return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
 
     def current(self) -> DataFrame:
-        """The latest stored row of every date that still has pairs."""
-        updates = (self.spark.read.option("basePath", self.metrics_dir)
-                   .parquet(self.metrics_dir)
-                   .withColumn("update", F.col("update").cast("string")))
-        latest = (updates.groupBy("order_date")
-                  .agg(F.max_by(F.struct(*METRIC_COLUMNS[1:], "_gone"), "update").alias("r")))
-        return (latest.where(~F.col("r._gone"))
-                .select("order_date", *[F.col(f"r.{c}").alias(c) for c in METRIC_COLUMNS[1:]]))
+        return self.totals.read().select("order_date", *COUNTS, r2_sum(F.col("cents")).alias("daily_revenue"),
+                                         r2_avg(F.col("cents"), F.col("daily_orders")).alias("avg_order_value"))

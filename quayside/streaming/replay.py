@@ -19,7 +19,7 @@ from ..sources.feeds import read_feed, stream_feed
 from ..sources.messages import read_messages
 from . import pipeline as sp
 from . import windows
-from .daily_metrics import DailyMetricsMaintainer
+from .daily_metrics import DailyMetrics
 from .files import distinct_payload_lines, read_lines, roll_text
 from .joins import order_payment_join
 
@@ -116,16 +116,13 @@ def incremental_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the daily metrics current from the order and payment streams,
     chunk by chunk in arrival order; return the final stored metrics."""
     root = run_folder(spark, "incremental_daily_metrics")
-    maintainer = DailyMetricsMaintainer(spark, f"{root}/store", f"{root}/metrics")
-    entities = (E.ORDERS, E.PAYMENTS)
-    hooks = {E.ORDERS.name: maintainer.on_orders, E.PAYMENTS.name: maintainer.on_payments}
-    chunks = {e.name: arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at") for e in entities}
+    metrics = DailyMetrics(spark, f"{root}/metrics")
+    chunks = {e.name: arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at") for e in (E.ORDERS, E.PAYMENTS)}
     for i in range(CHUNKS):
-        for e in entities:
-            deliver(chunks[e.name][i], f"{root}/{e.name}/source")
-            # One entity at a time, so each update sees a settled store.
-            _run_all(spark, [e], root, on_commit={e.name: hooks[e.name]})
-    return maintainer.current()
+        for name, parts in chunks.items():
+            deliver(parts[i], f"{root}/{name}")
+        metrics.start(f"{root}/orders", f"{root}/payments", f"{root}/checkpoint").awaitTermination()
+    return metrics.current()
 
 
 def stream_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
