@@ -1,4 +1,4 @@
-"""Vectorized user functions (Arrow-batched pandas UDFs).
+"""Vectorized user functions over Arrow batches.
 
 These are the library's only Python functions on rows. They run on whole
 Arrow batches inside the executors, never row by row.
@@ -7,8 +7,10 @@ Arrow batches inside the executors, never row by row.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 
 @pandas_udf(StringType())
@@ -17,7 +19,14 @@ def digits_only(text: pd.Series) -> pd.Series:
     return text.str.replace(r"[^0-9]", "", regex=True)
 
 
-@pandas_udf(DoubleType())
-def mean_of(values: pd.Series) -> float:
-    """Arithmetic mean of a group's values (a grouped-aggregate UDF)."""
-    return float(values.mean())
+def partial_sums(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """`total` and count `n` of the decimal column `value` per group of each Arrow
+    batch. The parts of a group still have to be added up."""
+    def add_up(batches):
+        for batch in batches:
+            sums = pa.Table.from_batches([batch]).group_by(keys).aggregate([(value, "sum"), (value, "count")])
+            columns = [sums[name] for name in [*keys, f"{value}_sum", f"{value}_count"]]
+            yield from pa.table(columns, names=[*keys, "total", "n"]).combine_chunks().to_batches()
+
+    schema = StructType([rows.schema[key] for key in keys]).add("total", DecimalType(38, rows.schema[value].dataType.scale)).add("n", "long")
+    return rows.mapInArrow(add_up, schema)

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.udfs import mean_of
-from ..operators.keyed_scan import prefix_max, prefix_sums
+from ..functions.udfs import partial_sums
+from ..operators.ordered_scan import joined_spans, preceding_values, running_max, running_sums, sums_since_gap
 from ..sources.messages import amount_messages
 
 ORDER = ["event_ts", "msg_id"]
@@ -46,23 +46,12 @@ def sliding_window(spark: SparkSession, base: str, size: str = "1 hour",
 
 
 def sessions(m: DataFrame, span_end: F.Column, with_total: bool) -> DataFrame:
-    """Merge each key's spans [event_ts, span_end) that overlap or touch.
-
-    A row opens a new session when it starts after the latest span end of
-    all earlier rows of its key; session numbers are a running count of
-    openings. Both scans are split by time bucket, and the final grouping by
-    (key, session) aggregates map-side, so a hot key stays parallel."""
-    ended = m.withColumn("_end", span_end)
-    scanned = prefix_max(ended, ["msg_key"], ORDER, F.col("_end"), "_prev_end", "event_ts")
-    opened = scanned.withColumn(
-        "_open", F.when(F.col("_prev_end").isNull() | (F.col("event_ts") > F.col("_prev_end")), 1)
-        .otherwise(0))
-    numbered = prefix_sums(opened, "msg_key", ORDER, {"_session": F.col("_open")}, "event_ts")
-    aggs = [F.min("event_ts").alias("session_start"), F.max("_end").alias("session_end"),
-            F.count(F.lit(1)).alias("cnt")]
+    """Merge each key's spans [event_ts, span_end) that overlap or touch."""
+    joined = joined_spans(m.withColumn("_end", span_end), ["msg_key"], "event_ts", "_end", "session_start")
+    aggs = [F.max("_end").alias("session_end"), F.count(F.lit(1)).alias("cnt")]
     if with_total:
         aggs.append(exact_sum("value").alias("total"))
-    return numbered.groupBy("msg_key", "_session").agg(*aggs).drop("_session")
+    return joined.groupBy("msg_key", "session_start").agg(*aggs)
 
 
 def session_window(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
@@ -82,18 +71,15 @@ def dynamic_session_window(spark: SparkSession, base: str) -> DataFrame:
 
 def keyed_running_sum(spark: SparkSession, base: str) -> DataFrame:
     """Running total of amounts per key, one row per message."""
-    m = amount_messages(spark, base)
-    out = prefix_sums(m, "msg_key", ORDER, {"running": F.col("value")}, "event_ts")
+    out = running_sums(amount_messages(spark, base), ["msg_key"], ORDER, {"running": F.col("value")})
     return out.select("msg_id", "msg_key", F.col("running").cast("double").alias("running_total"))
 
 
 def count_window(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Sum of each successive group of `n` messages of a key; an incomplete
     last group is not emitted."""
-    m = amount_messages(spark, base)
-    numbered = prefix_sums(m, "msg_key", ORDER, {"rn": F.lit(1)}, "event_ts")
-    grouped = numbered.withColumn("group_no", ((F.col("rn").cast("long") - 1) / n)
-                                  .cast("long") + 1)
+    numbered = running_sums(amount_messages(spark, base), ["msg_key"], ORDER, {"rn": F.lit(1)})
+    grouped = numbered.withColumn("group_no", ((F.col("rn").cast("long") - 1) / n).cast("long") + 1)
     agg = (grouped.groupBy("msg_key", "group_no")
            .agg(F.count(F.lit(1)).alias("_n"), exact_sum("value").alias("total"),
                 F.max_by("msg_id", "rn").alias("last_msg_id")))
@@ -101,38 +87,18 @@ def count_window(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
 
 
 def over_rows_max(spark: SparkSession, base: str) -> DataFrame:
-    """Largest amount over each message and the two before it of the same key.
-
-    The row before is the latest earlier row of the key (a bucketed as-of
-    scan); the row before that is the previous row of that row, found by a
-    join on its msg_id, so no key is scanned by a single task."""
-    m = amount_messages(spark, base)
-    row = F.struct("event_ts", "msg_id", "value")
-    with_prev = prefix_max(m, ["msg_key"], ORDER, row, "_p1", "event_ts")
-    second = with_prev.select(F.col("msg_id").alias("_p1_id"), F.col("_p1.value").alias("_v2"))
-    joined = with_prev.join(second, F.col("_p1.msg_id") == F.col("_p1_id"), "left")
-    return joined.select("msg_id", "msg_key", "event_ts", F.col("value").alias("amount"),
-                         F.greatest("value", "_p1.value", "_v2").alias("max_last3"))
+    """Largest amount over each message and the two before it of the same key."""
+    out = preceding_values(amount_messages(spark, base), ["msg_key"], ORDER, "value", 2, "_two")
+    return out.select("msg_id", "msg_key", "event_ts", F.col("value").alias("amount"),
+                      F.greatest("value", F.array_max("_two")).alias("max_last3"))
 
 
 def ttl_runs(m: DataFrame, ttl_seconds: int) -> DataFrame:
     """Adds `running_total`: the sum since the start of the row's run, where a
     run restarts at a key's first row or after more than `ttl_seconds` of
-    event-time silence on the key.
-
-    Running total = key prefix sum minus the prefix sum before the run's
-    first row; that base is carried by an as-of scan over run starts, so a
-    long run of a hot key is neither one task nor one skewed join key."""
-    prev = prefix_max(m, ["msg_key"], ORDER, F.col("event_ts"), "_prev", "event_ts")
-    gap_micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("event_ts"))
-    flagged = prev.withColumn("_start", F.col("_prev").isNull()
-                              | (gap_micros > ttl_seconds * 1_000_000))
-    summed = prefix_sums(flagged, "msg_key", ORDER, {"_sum": F.col("value")}, "event_ts")
-    base = F.when(F.col("_start"), F.struct(
-        "event_ts", "msg_id", (F.col("_sum") - F.col("value").cast("decimal(38,10)")).alias("b")))
-    based = prefix_max(summed, ["msg_key"], ORDER, base, "_base", "event_ts", inclusive=True)
-    return (based.withColumn("running_total", (F.col("_sum") - F.col("_base.b")).cast("double"))
-            .drop("_prev", "_start", "_sum", "_base"))
+    event-time silence on the key."""
+    out = sums_since_gap(m, ["msg_key"], ORDER, "value", ttl_seconds, "_total")
+    return out.withColumn("running_total", F.col("_total").cast("double")).drop("_total")
 
 
 def keyed_state_ttl(spark: SparkSession, base: str, ttl_seconds: int = 3600) -> DataFrame:
@@ -157,8 +123,7 @@ def event_time_timer(spark: SparkSession, base: str, delay_seconds: int = 60,
     # As-of lookup: rows sort before timers of the same time, so a timer sees
     # every row with event_ts <= fire_ts; the latest such row carries the total.
     latest = F.when(F.col("_kind") == 0, F.struct("ts", "msg_id", "running_total"))
-    both = prefix_max(rows.unionByName(timers), ["msg_key"], ["ts", "_kind", "msg_id"],
-                      latest, "_row", "ts", inclusive=True)
+    both = running_max(rows.unionByName(timers), ["msg_key"], ["ts", "_kind", "msg_id"], latest, "_row", inclusive=True)
     return both.where(F.col("_kind") == 1).select(
         "msg_key", F.col("ts").alias("fire_ts"), F.col("_row.running_total").alias("total"))
 
@@ -167,10 +132,7 @@ def watermark_late_data(spark: SparkSession, base: str, delay_seconds: int = 3)
     """Watermark in publish order (largest event time seen so far minus the
     delay) and whether each message is later than it."""
     m = amount_messages(spark, base)
-    # A global scan: minute buckets keep a burst of publishing spread over
-    # many tasks; the per-bucket table has one row per minute of the span.
-    scanned = prefix_max(m, [], ["published_at", "msg_id"], F.col("event_ts"), "_max_before",
-                         "published_at", bucket="minute")
+    scanned = running_max(m, [], ["published_at", "msg_id"], F.col("event_ts"), "_max_before")
     wm = F.col("_max_before") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                                    F.lit(delay_seconds))
     return scanned.select("msg_id", "event_ts", wm.alias("watermark"),
@@ -178,9 +140,12 @@ def watermark_late_data(spark: SparkSession, base: str, delay_seconds: int = 3)
 
 
 def vectorized_window_mean(spark: SparkSession, base: str, size: str = "1 hour") -> DataFrame:
-    """Mean amount per key and hourly window by a vectorized user aggregate."""
-    m = amount_messages(spark, base)
-    return (m.groupBy("msg_key", F.window("event_ts", size).alias("w"))
-            .agg(mean_of("value").alias("mean_amount"))
-            .select("msg_key", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "mean_amount"))
+    """Mean amount per key and hourly window by a vectorized user aggregate.
+
+    Each Arrow batch gives sums and counts, which are then added up, so no
+    worker sees a whole group."""
+    m = amount_messages(spark, base).withColumn("w", F.window("event_ts", size))
+    parts = partial_sums(m.select("msg_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                  F.col("value").cast("decimal(28,10)").alias("value")), ["msg_key", "window_start", "window_end"], "value")
+    return (parts.groupBy("msg_key", "window_start", "window_end")
+            .agg((F.sum("total").cast("double") / F.sum("n")).alias("mean_amount")))

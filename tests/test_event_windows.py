@@ -2,8 +2,8 @@
 
 Each test collects the usable messages (a small table) and replays the
 operator's definition row by row, then compares with the Spark job. One
-built table puts most rows on a single hot key spread over many hours, so
-the bucketed scans must stitch buckets together correctly.
+built table puts most rows on a single hot key. Its rows fall into several
+blocks, which the ordered scans must stitch together correctly.
 """
 
 from __future__ import annotations
@@ -53,6 +53,14 @@ def hot_dir(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_blocks(spark):
+    """Keeps tables as small as these in several blocks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module", params=["hot", "sf0.01", "odd"])
 def base(request, hot_dir, data_dir):
     return hot_dir if request.param == "hot" else os.path.join(data_dir, request.param)
@@ -206,3 +214,24 @@ def test_tumbling_and_sliding(spark, base):
         got = {(r.msg_key, r.window_start): (r.cnt, r.total) for r in fn(spark, base).collect()}
         assert got.keys() == want.keys()
         assert all(got[k][0] == want[k][0] and close(got[k][1], float(want[k][1])) for k in want)
+
+
+def test_vectorized_window_mean(spark, base):
+    groups = defaultdict(list)
+    for r in amount_messages(spark, base).collect():
+        groups[r.msg_key, r.event_ts.replace(minute=0, second=0, microsecond=0)].append(Decimal(repr(r.value)))
+    got = {(r.msg_key, r.window_start): (r.window_end - r.window_start, r.mean_amount)
+           for r in ew.vectorized_window_mean(spark, base).collect()}
+    want = {key: (dt.timedelta(hours=1), pytest.approx(float(sum(values) / len(values)))) for key, values in groups.items()}
+    assert got == want
+
+
+def test_a_busy_key_spans_several_blocks(spark, hot_dir):
+    from quayside.operators.ordered_scan import OrderedBlocks
+    rows = OrderedBlocks(amount_messages(spark, hot_dir), ["msg_key"], ew.ORDER).rows
+    assert rows.where("msg_key = 'hot'").select("block").distinct().count() >= 4
+
+
+def test_timer_needs_few_joins(spark, hot_dir):
+    plan = ew.event_time_timer(spark, hot_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 4

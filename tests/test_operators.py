@@ -1,4 +1,4 @@
-"""Money helpers and bucketed scans against plain Python on built rows."""
+"""Money helpers and ordered scans against plain Python on built rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from quayside.functions.money import half_up_div, r2_avg, r_ratio, to_cents
-from quayside.operators.keyed_scan import prefix_max, prefix_sums
+from quayside.operators.ordered_scan import running_max, running_sums
 
 
 def test_half_up_division_matches_decimal(spark):
@@ -36,7 +36,7 @@ def test_money_rounding_is_exact(spark):
     assert r.avg == 1.01 and r.pct == 37.5
 
 
-def test_bucketed_scans_match_brute_force(spark):
+def test_ordered_scans_match_brute_force(spark):
     rng = random.Random(2)
     t0 = dt.datetime(2024, 1, 1)
     rows = []
@@ -47,9 +47,11 @@ def test_bucketed_scans_match_brute_force(spark):
         rows.append((key, ts, i, value))
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id long, v long")
     order = ["ts", "id"]
-    out = prefix_max(df, ["k"], order, F.col("v"), "max_before", "ts")
-    out = prefix_max(out, ["k"], order, F.col("v"), "max_upto", "ts", inclusive=True)
-    out = prefix_sums(out, "k", order, {"total": F.coalesce(F.col("v"), F.lit(0))}, "ts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several blocks in spite of the size
+    out = running_max(df, ["k"], order, F.col("v"), "max_before")
+    out = running_max(out, ["k"], order, F.col("v"), "max_upto", inclusive=True)
+    out = running_sums(out, ["k"], order, {"total": F.coalesce(F.col("v"), F.lit(0))})
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = {r.id: (r.max_before, r.max_upto, int(r.total)) for r in out.collect()}
     want = {}
     for key in {r[0] for r in rows}:
