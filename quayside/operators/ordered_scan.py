@@ -22,12 +22,14 @@ EXACT = "decimal(28,10)"  # leaves room to add and subtract without losing digit
 class OrderedBlocks:
     """`rows` cut into blocks along `keys` (never null, may be none) and `order`.
 
-    The blocks are stored, because sampled cuts could differ if they were computed again."""
+    The blocks are stored, because sampled cuts could differ if they were computed
+    again: in a fresh folder or, for jobs that scan again and again, in `scratch`,
+    which each scan overwrites."""
 
-    def __init__(self, rows: DataFrame, keys: list[str], order: list[str]):
-        spark, path = rows.sparkSession, run_folder(rows.sparkSession, "ordered_blocks")
+    def __init__(self, rows: DataFrame, keys: list[str], order: list[str], scratch: str | None = None):
+        spark, path = rows.sparkSession, scratch or run_folder(rows.sparkSession, "ordered_blocks")
         cut = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
-        cut.write.parquet(path)
+        cut.write.mode("overwrite").parquet(path)
         self.rows, self.keys, self.order = spark.read.schema(cut.schema).parquet(path), keys, order
         inside = Window.partitionBy(*keys, "block").orderBy(*order)
         self.inside = inside
@@ -48,9 +50,10 @@ class OrderedBlocks:
         return scanned.join(F.broadcast(carried.select(*self.keys, "block", *new)), [*self.keys, "block"], "left")
 
 
-def running_sums(rows: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column]) -> DataFrame:
+def running_sums(rows: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column],
+                 scratch: str | None = None) -> DataFrame:
     """Adds exact running sums, the row itself included, by name."""
-    blocks = OrderedBlocks(rows.select("*", *[expr.cast(EXACT).alias(f"_{name}") for name, expr in sums.items()]), keys, order)
+    blocks = OrderedBlocks(rows.select("*", *[expr.cast(EXACT).alias(f"_{name}") for name, expr in sums.items()]), keys, order, scratch)
     scanned = blocks.rows.select("*", *[F.sum(f"_{name}").over(blocks.upto).cast(EXACT).alias(name) for name in sums])
     handed = blocks.hand_on(scanned, [F.sum(f"_{name}").alias(f"_all_{name}") for name in sums], lambda s: s.select(
         "*", *[F.sum(f"_all_{name}").over(blocks.earlier).cast(EXACT).alias(f"_before_{name}") for name in sums]))
@@ -112,10 +115,10 @@ def sums_since_gap(rows: DataFrame, keys: list[str], order: list[str], value: st
     return handed.select(*rows.columns, total.cast(EXACT).alias(out))
 
 
-def joined_spans(spans: DataFrame, keys: list[str], start: str, end: str, out: str) -> DataFrame:
+def joined_spans(spans: DataFrame, keys: list[str], start: str, end: str, out: str, scratch: str | None = None) -> DataFrame:
     """Adds `out`: the start of the run of overlapping or touching spans of the key
     that each span belongs to."""
-    blocks = OrderedBlocks(spans, keys, [start, end])
+    blocks = OrderedBlocks(spans, keys, [start, end], scratch)
     reached = blocks.rows.withColumn("_reached", F.max(end).over(blocks.before))
     opened = F.when(F.col("_reached").isNull() | (F.col(start) > F.col("_reached")), F.col(start))
     # Equal spans belong together, whichever of them opens the run.

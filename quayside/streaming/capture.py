@@ -14,6 +14,7 @@ from ..entities import ALL
 from ..operators import changelog as cl
 from ..session import read_table, run_folder
 from ..sources.capture import LINE_SCHEMA, captured_changes, read_capture
+from .keyed_store import follow
 from .pipeline import BatchStore, EntityStore, committed_rows, write_batch
 from .replay import arrival_chunks, deliver
 
@@ -50,9 +51,8 @@ def take_in(lines: DataFrame, batch_id: int, root: str) -> None:
 def start_intake(spark: SparkSession, source: str, root: str, checkpoint: str, processing_time: str | None = None):
     """Takes in the line files of the folder `source` as they land; without
     `processing_time`, those that are there now."""
-    writer = (spark.readStream.schema(LINE_SCHEMA).parquet(source).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda lines, batch_id: take_in(lines, batch_id, root)))
-    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+    return follow(spark.readStream.schema(LINE_SCHEMA).parquet(source), checkpoint,
+                  lambda batch_id, lines: take_in(lines, batch_id, root), processing_time)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from .. import entities as E
 from ..functions.money import r2_avg, r2_sum, to_cents
 from ..operators import changelog as cl
 from ..sources.feeds import stream_feed
-from .keyed_store import KeyedStore, hashed
+from .keyed_store import KeyedStore, follow, hashed
 
 EVENTS = ("order_id string, payment_type string, seq long, kind int, live boolean, order_date date, order_status string, "
           "late boolean, compared boolean, cents long")
@@ -73,28 +73,22 @@ class DailyMetrics:
 
     def apply(self, batch_id: int, events: DataFrame) -> None:
         """Updates the metrics by one batch of order and payment events."""
-        events = events.persist()
-        try:
-            named = events.select("order_id").distinct()
-            old, new = self.events.update(batch_id, events, lambda stored: latest_events(stored.unionByName(events)))
-            deltas = date_totals(old.join(named, "order_id", "left_semi"), -1).unionByName(
-                date_totals(new.join(named, "order_id", "left_semi"), 1))
-            sums = [F.sum(name).alias(name) for name in [*COUNTS, "cents"]]
-            deltas = deltas.groupBy("order_date").agg(*sums).persist()
-            self.totals.update(batch_id, deltas, lambda stored: stored.unionByName(deltas).groupBy("order_date").agg(*sums)
-                               .where("daily_orders > 0"))
-            deltas.unpersist()
-        finally:
-            events.unpersist()
+        named = events.select("order_id").distinct()
+        old, new = self.events.update(batch_id, events, lambda stored: latest_events(stored.unionByName(events)))
+        deltas = date_totals(old.join(named, "order_id", "left_semi"), -1).unionByName(
+            date_totals(new.join(named, "order_id", "left_semi"), 1))
+        sums = [F.sum(name).alias(name) for name in [*COUNTS, "cents"]]
+        deltas = deltas.groupBy("order_date").agg(*sums).persist()
+        self.totals.update(batch_id, deltas, lambda stored: stored.unionByName(deltas).groupBy("order_date").agg(*sums)
+                           .where("daily_orders > 0"))
+        deltas.unpersist()
 
     def start(self, orders: str, payments: str, checkpoint: str, processing_time: str | None = None):
         """Follows the change files that land in two folders, in one stream so that
         every batch sees settled figures."""
         events = order_events(stream_feed(self.spark, orders, E.ORDERS)).unionByName(
             payment_events(stream_feed(self.spark, payments, E.PAYMENTS)), allowMissingColumns=True)
-        writer = (events.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(lambda batch, batch_id: self.apply(batch_id, batch)))
-        return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+        return follow(events, checkpoint, self.apply, processing_time)
 
     def current(self) -> DataFrame:
         return self.totals.read().select("order_date", *COUNTS, r2_sum(F.col("cents")).alias("daily_revenue"),

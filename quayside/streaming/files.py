@@ -2,17 +2,16 @@
 
 * `read_lines` / `stream_lines` read UTF-8 text files as one row per line,
   lines ending at line feeds only (a carriage return stays in its line).
-* `roll_text` writes a stream of lines into part files that roll over by
-  size (`maxRecordsPerFile`) and by time (one set per micro-batch). The file
-  sink logs every committed part file under the checkpoint, and readers of
-  the folder see only logged files, so each part file is committed exactly
-  once across failures and restarts.
+* `RollingLines` writes a stream of messages as text lines into part files, each
+  message exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from .keyed_store import seen_ids, unseen
+from .pipeline import BatchStore
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,25 +25,22 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.text(path)
 
 
-def roll_text(lines: DataFrame, path: str, checkpoint: str, max_records_per_file: int,
-              processing_time: str | None = None):
-    """Start writing the `value` column of a stream as rolling text files."""
-    writer = (lines.select(F.col("value")).writeStream.format("text")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", max_records_per_file))
-    writer = (writer.trigger(processingTime=processing_time) if processing_time
-              else writer.trigger(availableNow=True))
-    return writer.start()
-
-
-def distinct_payload_lines(messages: DataFrame, lateness: str | None = None) -> DataFrame:
-    """One line per distinct message: its payload. A stream remembers all
-    message ids, or, with `lateness`, those within a watermark on the publish
-    time; messages that arrive later than that are then lost."""
-    if messages.isStreaming and lateness:
-        deduped = (messages.withColumn("_pub", F.col("published_at").cast("timestamp"))
-                   .withWatermark("_pub", lateness)
-                   .dropDuplicatesWithinWatermark(["msg_id"]))
-    else:
-        deduped = messages.dropDuplicates(["msg_id"])
-    return deduped.select(F.col("payload").alias("value"))
+class RollingLines:
+    """Distinct messages as lines of text files that roll over by size and with
+    every batch. A file counts once its batch is committed, and a message that is
+    delivered again, however late, is not written again."""
+
+    def __init__(self, spark: SparkSession, root: str, max_records_per_file: int):
+        self.spark, self.most = spark, max_records_per_file
+        self.ids, self.parts = seen_ids(spark, f"{root}/ids", "msg_id"), BatchStore(f"{root}/parts")
+
+    def apply(self, batch_id: int, messages: DataFrame) -> None:
+        fresh = unseen(self.ids, batch_id, messages.select("msg_id", "payload"))
+        (fresh.select("payload").write.mode("overwrite").option("maxRecordsPerFile", self.most)
+         .text(self.parts.batch("lines", batch_id)))
+        self.parts.commit(self.spark, batch_id)
+
+    def lines(self) -> DataFrame:
+        """The lines of all committed files."""
+        paths = [self.parts.batch("lines", batch) for batch in self.parts.committed(self.spark)]
+        return self.spark.read.text(paths) if paths else self.spark.createDataFrame([], "value string")

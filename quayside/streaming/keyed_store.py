@@ -79,9 +79,33 @@ class KeyedStore:
                 self.made.discard((bucket, batch))
 
 
-def unseen(ids: KeyedStore, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose `key` no earlier batch had, one per key, however
-    long ago that was; `ids` remembers them."""
-    new = rows.dropDuplicates([key])
-    old, _ = ids.update(batch_id, new, lambda known: known.unionByName(new.select(key)).distinct())
-    return new.join(old, key, "left_anti")
+ID_BLOCK = 1 << 20
+
+
+def seen_ids(spark: SparkSession, root: str, column: str) -> KeyedStore:
+    """Remembers the ascending numbers `column` in blocks of about a million, so a
+    batch of new rows reads the newest blocks and a late copy the one it is in."""
+    return KeyedStore(spark, root, f"{column} long", F.coalesce(F.floor(F.col(column) / ID_BLOCK), F.lit(-1)))
+
+
+def unseen(ids: KeyedStore, batch_id: int, rows: DataFrame) -> DataFrame:
+    """The rows of a batch whose id no earlier batch had, one for each id, however
+    long ago that was; `ids` remembers them by its columns."""
+    keys = ids.schema.names
+    new = rows.dropDuplicates(keys)
+    old, _ = ids.update(batch_id, new, lambda known: known.unionByName(new.select(keys)).distinct())
+    return new.join(old, keys, "left_anti")
+
+
+def follow(rows: DataFrame, checkpoint: str, apply: Callable[[int, DataFrame], None], processing_time: str | None = None):
+    """Starts a stream that hands every batch of `rows` to `apply(batch_id, batch)`;
+    without `processing_time`, those that wait now."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply(batch_id, batch)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()

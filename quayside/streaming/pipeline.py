@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..entities import ALL, Entity
 from ..operators import changelog as cl
-from ..session import path_exists
+from ..session import names_in, path_exists
 from ..sources.feeds import stream_feed
 
 Hook = Callable[[int, str], None]
@@ -70,6 +70,13 @@ class BatchStore:
             self.batch("commits", batch_id))
 
 
+    def committed(self, spark: SparkSession) -> list[int]:
+        """The batches that readers can see."""
+        names = [name.removeprefix("batch_id=") for name in names_in(spark, self.folder("commits"))]
+        return sorted(int(name) for name in names if name.isdigit()
+                      and "_SUCCESS" in names_in(spark, self.batch("commits", int(name))))
+
+
 class EntityStore(BatchStore):
     """Folders of one entity's stored batches below `root`."""
 

@@ -20,8 +20,10 @@ from ..sources.messages import read_messages
 from . import pipeline as sp
 from . import windows
 from .daily_metrics import DailyMetrics
-from .files import distinct_payload_lines, read_lines, roll_text
-from .joins import order_payment_join
+from .files import RollingLines, read_lines
+from .joins import OrderPaymentPairs, join_side
+from .keyed_store import follow
+from .sessions import StoredRunningTotals, StoredSessions, session_spans
 
 CHUNKS = 4
 
@@ -126,19 +128,18 @@ def incremental_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_equi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Join the order and payment change streams (chunked arrivals) within a
-    one-day event-time bound; return the pairs the file sink committed."""
+    """Join the order and payment change streams within a one-day bound, range
+    by range in arrival order; return all pairs."""
     root = run_folder(spark, "stream_equi_join")
-    for e in (E.ORDERS, E.PAYMENTS):
-        for c in arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at"):
-            deliver(c, f"{root}/{e.name}/source")
-    orders = stream_feed(spark, f"{root}/orders/source", E.ORDERS)
-    payments = stream_feed(spark, f"{root}/payments/source", E.PAYMENTS)
-    q = (order_payment_join(orders, payments).writeStream.format("parquet")
-         .option("path", f"{root}/pairs").option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/pairs")
+    pairs = OrderPaymentPairs(spark, f"{root}/store")
+    feeds = {"order": E.ORDERS, "payment": E.PAYMENTS}
+    chunks = {side: arrival_chunks(read_feed(spark, sf_dir, e), "arrived_at") for side, e in feeds.items()}
+    for i in range(CHUNKS):
+        for side, parts in chunks.items():
+            deliver(parts[i], f"{root}/{side}")
+        changes = [join_side(stream_feed(spark, f"{root}/{side}", e), side) for side, e in feeds.items()]
+        follow(changes[0].unionByName(changes[1]), f"{root}/checkpoint", pairs.apply).awaitTermination()
+    return pairs.current()
 
 
 def text_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,48 +154,74 @@ def text_file_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_lines(spark, f"{root}/text")
 
 
-def _run_over_messages(spark: SparkSession, sf_dir: str, root: str, start) -> None:
-    """Land the messages in publish order and run `start(stream)` after each
-    range, from the checkpoint of the run before."""
+def _run_over_messages(spark: SparkSession, sf_dir: str, root: str, rows, apply) -> None:
+    """Land the messages in publish order and, after each range, hand the new
+    `rows(stream)` to `apply`, from the checkpoint of the run before."""
     messages = read_messages(spark, sf_dir)
     for chunk in arrival_chunks(messages, "published_at"):
         deliver(chunk, f"{root}/source")
-        start(spark.readStream.schema(messages.schema).parquet(f"{root}/source")).awaitTermination()
+        stream = spark.readStream.schema(messages.schema).parquet(f"{root}/source")
+        follow(rows(stream), f"{root}/checkpoint", apply).awaitTermination()
 
 
 def rolling_file_sink(spark: SparkSession, sf_dir: str, max_records_per_file: int = 1_000_000) -> DataFrame:
     """Stream the messages into rolling text part files, stopping and
     restarting in between; read the committed lines."""
     root = run_folder(spark, "rolling_file_sink")
-    _run_over_messages(spark, sf_dir, root, lambda stream: roll_text(
-        distinct_payload_lines(stream), f"{root}/parts", f"{root}/checkpoint", max_records_per_file))
-    return spark.read.text(f"{root}/parts")
+    sink = RollingLines(spark, f"{root}/store", max_records_per_file)
+    _run_over_messages(spark, sf_dir, root, lambda stream: stream, sink.apply)
+    return sink.lines()
 
 
-def _stored_amounts(spark: SparkSession, sf_dir: str, name: str) -> str:
+def _window_panes(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     root = run_folder(spark, name)
-    _run_over_messages(spark, sf_dir, root, lambda stream: windows.start_amounts(
-        stream, f"{root}/store", f"{root}/checkpoint"))
-    return f"{root}/store"
+    totals = windows.window_totals(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, windows.pane_rows, totals.apply)
+    return totals.results.read()
 
 
 def tumbling_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts and sums per key, the topic read as a stream in publish order."""
-    return windows.stored_window_totals(spark, _stored_amounts(spark, sf_dir, "tumbling_window"), "1 hour")
+    return windows.windows_of_panes(_window_panes(spark, sf_dir, "tumbling_window"), "1 hour")
 
 
 def sliding_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-hour windows every 15 minutes, the topic read as a stream."""
-    return windows.stored_window_totals(spark, _stored_amounts(spark, sf_dir, "sliding_window"), "1 hour", "15 minutes")
+    return windows.windows_of_panes(_window_panes(spark, sf_dir, "sliding_window"), "1 hour", "15 minutes")
 
 
 def grouped_count_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Message count and largest amount per key, kept current while the topic
     is read as a stream in publish order."""
     root = run_folder(spark, "grouped_count_max")
-    _run_over_messages(spark, sf_dir, root, lambda stream: windows.start_message_amounts(
-        stream, f"{root}/store", f"{root}/checkpoint"))
-    return windows.stored_grouped_count_max(spark, f"{root}/store")
+    counts = windows.key_counts(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, windows.key_rows, counts.apply)
+    return counts.results.read()
+
+
+def _sessions(spark: SparkSession, sf_dir: str, name: str, gap_minutes: int | None) -> DataFrame:
+    root = run_folder(spark, name)
+    stored = StoredSessions(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, lambda stream: session_spans(stream, gap_minutes), stored.apply)
+    return stored.sessions.read()
+
+
+def session_window(spark: SparkSession, sf_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions split by more than `gap_minutes` of silence, the topic read as a stream."""
+    return _sessions(spark, sf_dir, "session_window", gap_minutes).withColumn("total", F.col("total").cast("double"))
+
+
+def dynamic_session_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions in which each message sets its own gap, the topic read as a stream."""
+    return _sessions(spark, sf_dir, "dynamic_session_window", None).drop("total")
+
+
+def keyed_running_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The running total of every message, kept right while the topic is read as a stream."""
+    root = run_folder(spark, "keyed_running_sum")
+    totals = StoredRunningTotals(spark, f"{root}/store")
+    _run_over_messages(spark, sf_dir, root, windows.stream_amounts, totals.apply)
+    return totals.current()
 
 
 def error_spike_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,10 +231,10 @@ def error_spike_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     from ..plans.ods import all_errors
 
     root = run_folder(spark, "error_spike_alerts")
-    errors = all_errors(spark, sf_dir)
+    errors, hours = all_errors(spark, sf_dir), windows.hourly_errors(spark, f"{root}/store")
     chunks = arrival_chunks(errors, "error_timestamp")
     for number in (0, 2, 3, 1):
         deliver(chunks[number], f"{root}/source")
-        stream = spark.readStream.schema(errors.schema).parquet(f"{root}/source")
-        windows.start_live_errors(stream, f"{root}/store", f"{root}/checkpoint").awaitTermination()
-    return alerts_from_counts(windows.stored_spike_counts(spark, f"{root}/store"))
+        stream = windows.error_hours(spark.readStream.schema(errors.schema).parquet(f"{root}/source"))
+        follow(stream, f"{root}/checkpoint", hours.apply).awaitTermination()
+    return alerts_from_counts(windows.trailing_errors(hours.results.read()))

@@ -1,78 +1,98 @@
-"""Event-time aggregates over streams in which no row is ever too late.
+"""Aggregates by key and event time that a stream keeps up to date, in which no
+row is ever too late.
 
-Each micro-batch stores its usable rows in a folder of its own, so a repeated
-batch overwrites itself. Readers drop redelivered copies and aggregate what is
-stored at that time. A watermark would bound the state instead, but it would
-also drop rows that arrive after it without a trace.
+Distinct rows are folded into stored results by key. A batch reads and rewrites
+only the days or keys it has rows for, and reading a result doesn't touch the rows
+themselves any more. A watermark would bound the state too, but it would drop rows
+that arrive after it without a trace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..functions.timefns import floor_to
 from ..sources.messages import JSON_TOPIC, json_number, parsed, usable_amounts
+from .keyed_store import ID_BLOCK, KeyedStore, hashed, seen_ids, unseen
 
-AMOUNTS = "msg_id long, msg_key string, event_ts timestamp_ntz, value double"
-MESSAGES = "msg_id long, msg_key string, amount double"
-ERRORS = "table_name string, seq long, error_timestamp timestamp_ntz"
+PANE = "15 minutes"
 
 
-def start_row_store(rows: DataFrame, store: str, checkpoint: str):
-    """Store the rows of a stream batch by batch until none are waiting."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+def day_of(column: str) -> Column:
+    return F.date_format(column, "yyyy-MM-dd")
 
-    return (rows.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(write).trigger(availableNow=True).start())
 
+class StoredAggregate:
+    """Measures by key of all distinct rows so far.
 
-def stored_rows(spark: SparkSession, store: str, schema: str, key: list[str]) -> DataFrame:
-    """All stored rows, one per `key`."""
-    if not path_exists(spark, store):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store}/batch_id=*").dropDuplicates(key)
+    `results` and `ids` are the stores of the results and of the ids seen;
+    `combine` says how two values of each measure become one."""
 
+    def __init__(self, results: KeyedStore, ids: KeyedStore, combine: dict[str, Callable[[str], Column]]):
+        self.results, self.ids, self.combine = results, ids, combine
+        self.keys = [name for name in results.schema.names if name not in combine]
 
-def start_amounts(messages: DataFrame, store: str, checkpoint: str):
-    """Store the amounts of a message stream that window totals can use."""
-    amounts = usable_amounts(parsed(messages.where(F.col("topic") == JSON_TOPIC)))
-    return start_row_store(amounts.select("msg_id", "msg_key", "event_ts", "value"), store, checkpoint)
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[how(name).alias(name) for name, how in self.combine.items()])
 
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        """Adds rows of the ids, keys and measures; those seen before change nothing."""
+        fresh = self.merged(unseen(self.ids, batch_id, rows)).persist()
+        self.results.update(batch_id, fresh, lambda stored: self.merged(stored.unionByName(fresh)))
+        fresh.unpersist()
 
-def stored_window_totals(spark: SparkSession, store: str, size: str, slide: str | None = None) -> DataFrame:
-    """Count and exact sum per key and event-time window of the stored amounts."""
-    window = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-    totals = (stored_rows(spark, store, AMOUNTS, ["msg_id"]).groupBy("msg_key", window.alias("w"))
-              .agg(F.count(F.lit(1)).alias("cnt"), F.sum(F.col("value").cast("decimal(38,10)")).alias("total")))
-    return totals.select("msg_key", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "cnt",
-                         F.col("total").cast("double").alias("total"))
 
+def stream_amounts(messages: DataFrame, carry=()) -> DataFrame:
+    """The amounts of a message stream that event-time totals can use."""
+    return usable_amounts(parsed(messages.where(F.col("topic") == JSON_TOPIC)), carry)
 
-def start_message_amounts(messages: DataFrame, store: str, checkpoint: str):
-    """Store key and amount of every JSON message of a stream that has a key."""
-    keyed = parsed(messages.where((F.col("topic") == JSON_TOPIC) & F.col("msg_key").isNotNull()))
-    return start_row_store(keyed.select("msg_id", "msg_key", json_number(F.col("v"), "$.amount").alias("amount")),
-                           store, checkpoint)
+
+def window_totals(spark: SparkSession, root: str) -> StoredAggregate:
+    """Count and exact sum per message key in panes of 15 minutes, by day."""
+    panes = KeyedStore(spark, f"{root}/panes", "msg_key string, pane timestamp_ntz, cnt long, total decimal(38,10)", day_of("pane"))
+    return StoredAggregate(panes, seen_ids(spark, f"{root}/ids", "msg_id"), {"cnt": F.sum, "total": F.sum})
+
+
+def pane_rows(messages: DataFrame) -> DataFrame:
+    return stream_amounts(messages).select("msg_id", "msg_key", F.window("event_ts", PANE)["start"].alias("pane"), F.lit(1).cast("long").alias("cnt"),
+                                           F.col("value").cast("decimal(28,10)").cast("decimal(38,10)").alias("total"))
+
+
+def windows_of_panes(panes: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Count and sum per key and window; size and slide are multiples of a pane."""
+    window = F.window("pane", size, slide) if slide else F.window("pane", size)
+    totals = panes.groupBy("msg_key", window.alias("w")).agg(F.sum("cnt").alias("cnt"), F.sum("total").cast("double").alias("total"))
+    return totals.select("msg_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt", "total")
 
 
-def stored_grouped_count_max(spark: SparkSession, store: str) -> DataFrame:
+def key_counts(spark: SparkSession, root: str) -> StoredAggregate:
     """Message count and largest amount per message key."""
-    return (stored_rows(spark, store, MESSAGES, ["msg_id"]).groupBy("msg_key")
-            .agg(F.count(F.lit(1)).alias("messages"), F.max("amount").alias("max_amount")))
+    counts = KeyedStore(spark, f"{root}/keys", "msg_key string, messages long, max_amount double", hashed("msg_key"))
+    return StoredAggregate(counts, seen_ids(spark, f"{root}/ids", "msg_id"), {"messages": F.sum, "max_amount": F.max})
 
 
-def start_live_errors(errors: DataFrame, store: str, checkpoint: str):
-    """Store entity and time of the live rows of a stream of error rows."""
-    live = errors.where(F.col("is_deleted") == F.lit(False))
-    return start_row_store(live.select("table_name", "seq", "error_timestamp"), store, checkpoint)
+def key_rows(messages: DataFrame) -> DataFrame:
+    keyed = parsed(messages.where((F.col("topic") == JSON_TOPIC) & F.col("msg_key").isNotNull()))
+    return keyed.select("msg_id", "msg_key", F.lit(1).cast("long").alias("messages"), json_number(F.col("v"), "$.amount").alias("max_amount"))
 
 
-def stored_spike_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Errors per entity in the 24 hours before every hour."""
-    from ..plans.alerts import spike_counts
+def hourly_errors(spark: SparkSession, root: str) -> StoredAggregate:
+    """Live errors per entity and hour, by day."""
+    hours = KeyedStore(spark, f"{root}/hours", "table_name string, hour timestamp_ntz, errors long", day_of("hour"))
+    ids = KeyedStore(spark, f"{root}/ids", "table_name string, seq long",
+                     F.concat_ws("-", "table_name", F.floor(F.col("seq") / ID_BLOCK).cast("string")))
+    return StoredAggregate(hours, ids, {"errors": F.sum})
+
 
-    counts = spike_counts(stored_rows(spark, store, ERRORS, ["table_name", "seq"]))
-    return counts.withColumn("alert_hour", F.col("alert_hour").cast("timestamp_ntz"))
+def error_hours(errors: DataFrame) -> DataFrame:
+    return errors.where(F.col("is_deleted") == F.lit(False)).select(
+        "table_name", "seq", floor_to("hour", F.col("error_timestamp")).alias("hour"), F.lit(1).cast("long").alias("errors"))
+
+
+def trailing_errors(hours: DataFrame) -> DataFrame:
+    """Errors per entity in the 24 hours before every hour."""
+    return (hours.groupBy("table_name", F.window("hour", "24 hours", "1 hour").alias("w")).agg(F.sum("errors").alias("errors_24h"))
+            .select("table_name", F.col("w.end").alias("alert_hour"), "errors_24h"))

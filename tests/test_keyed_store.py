@@ -43,7 +43,7 @@ def test_replaced_versions_go(spark, tmp_path):
 def test_unseen_rows(spark, tmp_path):
     ids = KeyedStore(spark, str(tmp_path), "id long", hashed("id", buckets=4))
     batches = [[1, 2, 2], [2, 3], [1, 4]]
-    fresh = [sorted(row.id for row in unseen(ids, number, spark.createDataFrame([(i,) for i in batch], "id long"), "id").collect())
+    fresh = [sorted(row.id for row in unseen(ids, number, spark.createDataFrame([(i,) for i in batch], "id long")).collect())
              for number, batch in enumerate(batches)]
     assert fresh == [[1, 2], [3], [4]]
 

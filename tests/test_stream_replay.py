@@ -61,10 +61,13 @@ def test_bulk_load_counts(spark, sf01):
 def test_window_streams_equal_batch(spark, sf01):
     from quayside.plans import event_windows as ew
     for stream_fn, batch_fn in [(runs.tumbling_window, ew.tumbling_window),
-                                (runs.sliding_window, ew.sliding_window)]:
+                                (runs.sliding_window, ew.sliding_window),
+                                (runs.session_window, ew.session_window),
+                                (runs.dynamic_session_window, ew.dynamic_session_window),
+                                (runs.keyed_running_sum, ew.keyed_running_sum)]:
         batch = batch_fn(spark, sf01)
         stream = stream_fn(spark, sf01).select(*batch.columns)
-        assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, batch.collect()))
+        assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, batch.collect())), stream_fn.__name__
 
 
 def test_grouped_count_max_stream_equals_batch(spark, sf01):
