@@ -75,13 +75,6 @@ def apply_order(changes: DataFrame) -> DataFrame:
                          .otherwise("stream").alias("phase"), "applied_rank")
 
 
-def snapshot_then_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Apply order of every feed: pre-existing rows ahead of later changes."""
-    parts = [apply_order(read_feed(spark, base, e))
-             .select(F.lit(e.name).alias("table_name"), "*") for e in E.ALL]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def changelog_output(spark: SparkSession, base: str) -> DataFrame:
     """Day-by-day changes of the count of clean orders per status, as +I, -U,
     +U and -D rows; a batch is the changes arrived on one date.

@@ -32,6 +32,10 @@ from ..operators import changelog as cl
 from ..session import names_in, path_exists
 from ..sources.feeds import stream_feed
 
+# The rows from before capture began are stored as a batch ahead of the stream's own, which count from 0.
+SNAPSHOT_BATCH = -1
+NOTHING = -2
+
 Hook = Callable[[int, str], None]
 CommitHook = Callable[[int, DataFrame], None]
 
@@ -73,7 +77,7 @@ class BatchStore:
     def committed(self, spark: SparkSession) -> list[int]:
         """The batches that readers can see."""
         names = [name.removeprefix("batch_id=") for name in names_in(spark, self.folder("commits"))]
-        return sorted(int(name) for name in names if name.isdigit()
+        return sorted(int(name) for name in names if name.removeprefix("-").isdigit()
                       and "_SUCCESS" in names_in(spark, self.batch("commits", int(name))))
 
 
@@ -144,7 +148,7 @@ def _committed_ids(spark: SparkSession, store: BatchStore) -> DataFrame:
 
 
 def committed_rows(spark: SparkSession, store: BatchStore, kind: str, schema,
-                   after_batch: int = -1) -> DataFrame:
+                   after_batch: int = NOTHING) -> DataFrame:
     """Rows of `kind` that committed batches after `after_batch` hold."""
     if not path_exists(spark, store.folder("commits")):
         return spark.createDataFrame([], schema)
@@ -155,12 +159,12 @@ def committed_rows(spark: SparkSession, store: BatchStore, kind: str, schema,
 
 
 def latest_snapshot(spark: SparkSession, store: EntityStore) -> int:
-    """Last batch id folded into the newest committed snapshot, or -1."""
+    """Last batch id folded into the newest committed snapshot, or NOTHING."""
     marks = store.folder("snapshot_commits")
     if not path_exists(spark, marks):
-        return -1
+        return NOTHING
     row = spark.read.schema("folded long, upto long").parquet(marks).agg(F.max("upto")).first()
-    return -1 if row[0] is None else int(row[0])
+    return NOTHING if row[0] is None else int(row[0])
 
 
 def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
@@ -169,7 +173,7 @@ def stored_events(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     store = EntityStore(root, entity)
     upto = latest_snapshot(spark, store)
     events = committed_rows(spark, store, "events", event_schema(spark, entity), after_batch=upto)
-    if upto >= 0:
+    if upto > NOTHING:
         snapshot = spark.read.schema(event_schema(spark, entity)).parquet(
             f"{store.folder('snapshots')}/upto={upto}")
         events = events.unionByName(snapshot)
@@ -216,10 +220,10 @@ def compact(spark: SparkSession, root: str, entity: Entity) -> int:
     holding one latest event per key (tombstones kept, so a late change cannot
     revive a deleted row). The snapshot becomes visible through its marker
     only once written; readers then skip the batches it folded. Returns the
-    last folded batch id (-1 when nothing is committed)."""
+    last folded batch id (NOTHING when no batch is committed)."""
     store = EntityStore(root, entity)
     if not path_exists(spark, store.folder("commits")):
-        return -1
+        return NOTHING
     upto = _committed_ids(spark, store).agg(F.max("batch_id")).first()[0]
     if upto is None or upto <= latest_snapshot(spark, store):
         return latest_snapshot(spark, store)
@@ -241,7 +245,7 @@ def _folded_events(spark: SparkSession, store: EntityStore, entity: Entity,
         (F.col("batch_id") > after) & (F.col("batch_id") <= upto))
     rows = spark.read.schema(schema.add("batch_id", "long")).parquet(store.folder("events"))
     batches = rows.join(commits, "batch_id", "left_semi").drop("batch_id")
-    if after >= 0:
+    if after > NOTHING:
         batches = batches.unionByName(spark.read.schema(event_schema(spark, entity)).parquet(
             f"{store.folder('snapshots')}/upto={after}"))
     return batches

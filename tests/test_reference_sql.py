@@ -13,6 +13,7 @@ from quayside.plans import audits_sql as A
 from quayside.plans import ods_sql as O
 from quayside.plans import reconciliation_sql as R
 from quayside.plans import views_sql as V
+from quayside.streaming import sync
 
 FEEDS = ["order_feed", "order_item_feed", "payment_feed", "review_feed", "product_feed",
          "customer_feed", "sellers", "shop_messages", "probe_polls", "ingest_attempts"]
@@ -106,7 +107,7 @@ MORE = {
     "column_operations": (analytics.column_operations, A.COLUMN_OPERATIONS_SQL),
     "retractable_aggregate": (analytics.retractable_aggregate, A.RETRACTABLE_AGGREGATE_SQL),
     "touch_updated_at": (analytics.touch_updated_at, A.TOUCH_UPDATED_AT_SQL),
-    "snapshot_then_stream": (replay.snapshot_then_stream, A.SNAPSHOT_THEN_STREAM_SQL),
+    "snapshot_then_stream": (sync.snapshot_then_stream, A.SNAPSHOT_THEN_STREAM_SQL),
     "error_log": (replay.error_log, A.ERROR_LOG_SQL),
     "error_spike_alerts": (alerts.error_spike_alerts, A.ERROR_SPIKE_ALERTS_SQL),
     "delivery_performance_by_region": (analytics.delivery_performance_by_region,
