@@ -18,9 +18,15 @@ SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PACKED_SCHEMA = "doc_id long, piece int, start long, length int, bin long, capacity int, offset int"
 
 
+# Attention costs as much as all other work on a token at this sequence length.
+ATTENTION_LENGTH = 16_384
+HANDLING_TOKENS = 256  # what starting one more sequence costs, in tokens
+
+
 def sequence_cost(length: int) -> float:
-    """Tokens computed for a sequence plus a fixed share for handling it."""
-    return length + 64.0
+    """Work on a sequence in tokens. Short sequences pay for being many and long
+    ones for attention, which grows with the square of the length."""
+    return length + length ** 2 / ATTENTION_LENGTH + HANDLING_TOKENS
 
 
 def best_fit(lengths: Sequence[int], capacities: Sequence[int],

@@ -20,22 +20,25 @@ class ChunkEncoder:
     """Encodes texts with a tokenizers file; ids are little-endian uint32.
 
     `max_chunks` bounds the remembered chunks of a worker; beyond it the
-    memory starts anew, which costs time but changes no id.
+    memory starts anew, which costs time but changes no id. As in the library,
+    a special token spelled out in a text gives that token's id, unless
+    `special_as_text` makes it ordinary text.
     """
 
     nothing = b""
 
-    def __init__(self, path: str, max_chunks: int = 1_200_000):
+    def __init__(self, path: str, max_chunks: int = 1_200_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token's own spelling inside a document is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
         for token, at in vocab.items():
             self.widths[at] = len(token)  # one character stands for one byte
+        for at, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[at] = len(token.content.encode())
         self.max_chunks = max_chunks
         self.known: dict[str, bytes] = {}
 

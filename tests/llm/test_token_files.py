@@ -1,12 +1,13 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from llm.llm_rows import TEXTS, documents, empty
 from tokenizers import Tokenizer
 
-from quayside.llm.packing import best_fit, pack_documents
+from quayside.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, packed_documents, sequence_cost
 from quayside.llm.storage import Workspace
 from quayside.llm.token_chunks import ChunkEncoder, default_tokenizer
 from quayside.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
@@ -14,9 +15,7 @@ from quayside.llm.token_files import decode_ids, encode_ids, read_token_files, w
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def test_chunks_give_the_ids_of_whole_texts(tokenizer):
@@ -29,6 +28,14 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizer):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_spelled_special_tokens(tokenizer):
+    text = "a <|endoftext|> b"
+    end = tokenizer.token_to_id("<|endoftext|>")
+    found = np.frombuffer(ChunkEncoder(default_tokenizer()).encode([text])[0], "<u4").tolist()
+    assert found == tokenizer.encode(text, add_special_tokens=False).ids and end in found
+    assert end not in np.frombuffer(ChunkEncoder(default_tokenizer(), special_as_text=True).encode([text])[0], "<u4")
+
+
 @pytest.mark.parametrize("high", [3, 300, 70_000, 2 ** 32 - 1])
 def test_code_is_exact_for_every_width(high):
     ids = np.random.default_rng(1).integers(0, high, 200_001, dtype=np.uint32)
@@ -70,6 +77,37 @@ def test_best_fit_fills_and_shrinks_bins():
     assert best_fit([], [8]) == ([], [], []) and best_fit([3], [4, 8])[2] == [4]
 
 
+def plain_best_fit(lengths, capacities):
+    """The final capacities, looking through all bins for every piece."""
+    rooms, used, left = [], [], sum(lengths)
+    for length in sorted(lengths, reverse=True):
+        fitting = [room for room in rooms if room >= length]
+        if fitting:
+            at = len(rooms) - 1 - rooms[::-1].index(min(fitting))
+        else:
+            at = len(rooms)
+            rooms.append(min((c for c in capacities if c >= length), key=lambda c: (sequence_cost(c) / min(c, left), c)))
+            used.append(0)
+        rooms[at] -= length
+        used[at] += length
+        left -= length
+    return sorted(min(c for c in capacities if c >= n) for n in used)
+
+
+def test_best_fit_equals_a_plain_search():
+    rng = np.random.default_rng(8)
+    for count in (1, 5, 40, 400):
+        lengths = np.minimum(rng.lognormal(6, 1.5, count).astype(int) + 1, 8192).tolist()
+        assert sorted(best_fit(lengths, SEQUENCE_LENGTHS)[2]) == plain_best_fit(lengths, SEQUENCE_LENGTHS)
+
+
+def test_several_lengths_are_worth_their_cost(spark, sf01):
+    bins = {(row.bin, row.capacity) for row in packed_documents(spark, sf01).collect()}
+    counts = Counter(capacity for _, capacity in bins)
+    assert sum(count >= 0.01 * len(bins) for count in counts.values()) >= 3
+    assert sum(row.length for row in packed_documents(spark, sf01).collect()) > 0.97 * sum(capacity for _, capacity in bins)
+
+
 def test_every_token_is_packed_once(spark, tokenizer):
     rows = pack_documents(documents(spark), default_tokenizer(), (64, 1024), pool=7).collect()
     pieces = {}
