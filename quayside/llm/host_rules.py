@@ -5,7 +5,8 @@ symbols or copied lines, wherever they come from. Per host, the share
 of documents that fail each rule is drawn towards the typical share of all
 hosts by a beta prior that is fitted to the hosts themselves, so a host with
 few documents is not judged by chance. A host fails when such a share is too
-high, and then its other documents go as well.
+high, and then all its documents go. A host whose share stands out from what is
+usual is suspect, and then its borderline documents go as well.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 # A host fails if more than this share of its documents breaks the rule.
 HOST_LIMITS = {"short": 0.6, "repetitive": 0.6, "symbols": 0.6, "copied_lines": 0.6}
+# A host is suspect if a share lies this many standard deviations of the prior above its mean.
+SUSPECT_DEVIATIONS = 3.0
 
 
 def repeated_window_words(words: list[bytes], size: int = 3) -> int:
@@ -78,9 +81,15 @@ def broken_rules(m) -> dict:
             "copied_lines": 5 * m["n_dup_lines"] > m["n_words"]}
 
 
+def borderline(m):
+    """Whether a text comes within half or so of breaking a rule."""
+    return ((m["n_words"] < 75) | (100 * m["n_repeat_words"] > 35 * m["n_words"]) | (20 * m["n_symbols"] > m["word_chars"])
+            | (10 * m["n_dup_lines"] > m["n_words"]))
+
+
 def host_verdicts(work: Workspace, judged: DataFrame) -> DataFrame:
-    """`host` and `host_failed` from one row per document with `host` and a
-    boolean column for each rule.
+    """`host`, `host_failed` and `host_suspect` from one row per document with
+    `host` and a boolean column for each rule.
 
     The prior has the hosts' mean failure share and the strength that explains
     how far their shares spread beyond chance (method of moments).
@@ -92,22 +101,25 @@ def host_verdicts(work: Workspace, judged: DataFrame) -> DataFrame:
         share = F.col(rule) / F.col("n")
         moments += [F.avg(share).alias(f"{rule}_mean"), F.var_pop(share).alias(f"{rule}_spread")]
     spread = hosts.agg(F.avg(1 / F.col("n")).alias("inverse"), *moments).first()  # one row
-    failed = F.lit(False)
+    failed = suspect = F.lit(False)
     for rule, limit in HOST_LIMITS.items():
         mean, chance = spread[f"{rule}_mean"] or 0.0, spread["inverse"] or 1.0
         by_chance = mean * (1 - mean)
         beyond = max((spread[f"{rule}_spread"] or 0.0) - by_chance * chance, 1e-6)
         strength = min(max(by_chance / beyond - 1, 2.0), 1000.0)
-        failed = failed | ((F.col(rule) + mean * strength) / (F.col("n") + strength) > limit)
-    return hosts.select("host", failed.alias("host_failed"))
+        share = (F.col(rule) + mean * strength) / (F.col("n") + strength)
+        failed = failed | (share > limit)
+        suspect = suspect | (share > mean + SUSPECT_DEVIATIONS * (by_chance / (strength + 1)) ** 0.5)
+    return hosts.select("host", failed.alias("host_failed"), suspect.alias("host_suspect"))
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """`docs` as the struct `doc`, with its measures `m`, `base_failed` (short
-    or repetitive) and `kept`: the document breaks no rule and its host does not fail.
+    or repetitive) and `kept`: the document breaks no rule, its host does not fail
+    and, if that is suspect, the document is not borderline.
 
     `docs` has text and source, the document's host. Null texts have no words.
-    Documents without a source are judged on their own.
+    Documents without a source are judged on their own, and repeated rows stay separate.
     """
     measured = docs.select(F.struct("*").alias("doc"), text_measures(F.col("text").cast("string")).alias("m"),
                            F.col("source").cast("string").alias("host"))
@@ -118,7 +130,8 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     own_failed = base_failed | rules["symbols"] | rules["copied_lines"]
     return (measured.join(verdicts, "host", "left")
             .select("doc", "m", base_failed.alias("base_failed"),
-                    (~own_failed & ~F.coalesce("host_failed", F.lit(False))).alias("kept")))
+                    (~own_failed & ~F.coalesce("host_failed", F.lit(False))
+                     & ~(F.coalesce("host_suspect", F.lit(False)) & borderline(F.col("m")))).alias("kept")))
 
 
 def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:

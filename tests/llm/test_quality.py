@@ -50,6 +50,16 @@ def test_junk_on_a_mixed_host_goes_alone(spark):
     assert {row["doc_id"] for row in judged if row["kept"]} == {i for i, text, _ in rows if text == good}
 
 
+def test_a_host_that_stands_out_loses_its_borderline_documents(spark):
+    """Of one host's documents a quarter is too short, elsewhere one in twenty."""
+    good, middling = (" ".join(f"word{i}" for i in range(count)) for count in (100, 60))
+    rows = [(host * 1000 + i, "too short" if i % (4 if host == 0 else 20) == 0 else middling if i % 3 == 0 else good, f"host{host}")
+            for host in range(12) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {row["doc_id"] for row in documents_passing_rules(spark, docs).collect()}
+    assert kept == {i for i, text, host in rows if text == good or (text == middling and host != "host0")}
+
+
 def test_rules_on_odd_rows(spark):
     docs = documents(spark)
     assert judge_documents(spark, docs).count() == docs.count()
@@ -137,6 +147,14 @@ def test_draw_keeps_good_and_drops_bad_documents(spark, sf01):
     assert found[0, False] >= 0.95 * (found[0, True] + found[0, False])
 
 
+def test_draw_of_documents_whose_labels_were_hidden(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    hidden = {row["doc_id"]: row["quality"] for row in labels.collect() if row["doc_id"] % 5 == 0}
+    drawn = {row["doc_id"] for row in drawn_documents(spark, docs, labels.where("doc_id % 5 != 0")).select("doc_id").collect()}
+    good, bad = ([doc_id for doc_id, quality in hidden.items() if quality == wanted] for wanted in (1, 0))
+    assert len(drawn.intersection(good)) >= 0.97 * len(good) and len(drawn.intersection(bad)) <= 0.1 * len(bad)
+
+
 def test_kth_largest(spark):
     values = [float(i % 700) ** 3 for i in range(3000)] + [-1e9]
     frame = spark.createDataFrame([(v,) for v in values], "v double")
