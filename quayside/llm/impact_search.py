@@ -20,6 +20,7 @@ from quayside.llm.storage import Workspace
 from quayside.session import read_table
 
 SEGMENTS = 16
+MOST_TASKS = 20_000
 INDEX_SCHEMA = "block int, size int, rows binary, vec_ids binary, vectors binary, order binary, sorted binary, cuts binary"
 
 
@@ -108,7 +109,7 @@ def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
 
 
 def top_matches(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
-                block_rows: int = 16384, query_rows: int = 1024) -> DataFrame:
+                block_rows: int = 16384, query_rows: int = 256) -> DataFrame:
     """The k best other rows for each row of `vectors` that meets `is_query`.
 
     `vectors` has vec_id (long) and vector (array<long>); null vectors take no
@@ -126,6 +127,8 @@ def top_matches(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
                .agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias("queries")))
     # Every batch of queries visits every block of the index.
     visits = index.join(batched.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
+    # A visit is small in bytes but long in work, so each gets a task; the number is fixed lest they be merged.
+    visits = visits.repartition(min(blocks * batches, MOST_TASKS), "block", "batch")
 
     def search(found):
         for batch in found:
