@@ -105,13 +105,13 @@ def balanced_shards(spark: SparkSession, nodes: DataFrame, shards: int = SHARDS,
     """Adds `shard` and `slot` to every row of `nodes`.
 
     `nodes` has `size` (long, 1 or more) and `link` (any hashable type; null:
-    no neighbours). Other columns pass through, but may not be called
-    row, shard, slot, bucket, level, members or bytes. `slot` numbers a shard's rows from 0
-    without gaps. A group of neighbours larger than a shard's quota fills
+    no neighbours). Other columns pass through; those called shard or slot are
+    replaced. `slot` numbers a shard's rows from 0 without gaps. A group of neighbours larger than a shard's quota fills
     several shards. Repeated rows are separate documents.
     """
     work = Workspace(spark, "shards")
-    kept = nodes.columns
+    names, kept = [name for name in nodes.columns if name not in ("shard", "slot")], ["size", "link", "node"]
+    nodes = nodes.select("size", "link", F.struct(*names).alias("node"))  # keeps other columns' names apart from those used here
     nodes = work.store(nodes.withColumn("row", F.monotonically_increasing_id()), "nodes")
     total = nodes.agg(F.sum("size")).first()[0] or 0
     quota = total / shards
@@ -156,7 +156,7 @@ def balanced_shards(spark: SparkSession, nodes: DataFrame, shards: int = SHARDS,
     within = Window.partitionBy("shard", "bucket").orderBy("row")
     return (result.join(F.broadcast(starts), ["shard", "bucket"])
             .withColumn("slot", F.col("start") + F.row_number().over(within) - 1)
-            .select(*kept, "shard", "slot"))
+            .select(*[f"node.{name}" for name in names], "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

@@ -45,8 +45,26 @@ def test_a_group_larger_than_a_shard_fills_few_shards(spark):
 
 
 def test_odd_rows(spark):
-    nodes = documents(spark).selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1L as size", "text as link")
+    nodes = documents(spark).selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1L as size", "text as link", "row", "shard",
+                                        "fp as bucket", "fp as bytes", "fp as members", "fp as level")
     for frame in (nodes, empty(nodes)):
         found = balanced_shards(spark, frame).collect()
         assert sorted(str(row["doc_id"]) for row in found) == sorted(str(row["doc_id"]) for row in frame.collect())
         check_slots(found)
+
+
+def test_linked_documents_are_cut_less_than_by_chance(spark):
+    """Cut links against a plain greedy pass that puts each group into the emptiest shard."""
+    sizes = [3 + i % 7 for i in range(300)]
+    rows = [(f"group{group}", 1 + member) for group, members in enumerate(sizes) for member in range(members)]
+    found = balanced_shards(spark, spark.createDataFrame(rows, "link string, size long"), shards=8).collect()
+    load, plain = Counter(), [0] * 8
+    groups = defaultdict(Counter)
+    for row in found:
+        load[row["shard"]] += row["size"]
+        groups[row["link"]][row["shard"]] += 1
+    for members in sorted(sizes, reverse=True):
+        plain[plain.index(min(plain))] += members * (members + 1) // 2
+    apart = sum(sum(shards.values()) ** 2 - sum(n * n for n in shards.values()) for shards in groups.values()) / 2
+    assert apart < 0.35 * sum(n * (n - 1) / 2 for n in sizes)  # the greedy pass cuts none, chance seven in eight
+    assert max(load.values()) - min(load.values()) <= max(plain) - min(plain) + 30
