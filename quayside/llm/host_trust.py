@@ -9,6 +9,8 @@ and over its reverse.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(work: Workspace, links: DataFrame, seeds: DataFrame, follow: float = FOLLOW,
-              tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
+              tolerance: float = 1e-4) -> DataFrame:
     """(kind, host, score): personalised PageRank from `seeds` (kind, host,
     score), along the links for kind `trust` and against them for `distrust`.
     Ends when a round changes all scores together by less than `tolerance` of
-    the seeds' sum, or after `rounds`."""
+    the seeds' sum, which comes nearer by the factor `follow` with every round."""
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
         links.select(F.lit("distrust"), "target", "source", "links"))
     out = work.store(ways.groupBy("kind", "host").agg(F.sum("links").alias("out")), "out")
@@ -65,7 +67,7 @@ def propagate(work: Workspace, links: DataFrame, seeds: DataFrame, follow: float
     seeds = work.store(seeds, "seeds")
     limit = tolerance * (seeds.agg(F.sum("score")).first()[0] or 0)
     scores = seeds
-    for turn in range(rounds):
+    for turn in count():
         arriving = ways.join(scores, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("share") * F.col("score") * follow).alias("score"), F.lit(0.0).alias("was"))
         parts = arriving.union(seeds.select("kind", "host", F.col("score") * (1 - follow), F.lit(0.0))).union(

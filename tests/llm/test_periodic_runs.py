@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from llm_rows import LONG, documents, empty
+from llm.llm_rows import LONG, documents, empty
 
 from quayside.llm.periodic_runs import RunCatcher, collapse, collapse_runs
 

@@ -5,8 +5,9 @@ import pytest
 import sentencepiece
 from llm.llm_rows import TEXTS, documents, empty
 
-from quayside.llm.host_trust import URL_RULES, judge_urls, page_verdicts
+from quayside.llm.host_trust import FOLLOW, URL_RULES, judge_urls, page_verdicts, propagate
 from quayside.llm.piece_lattice import MARKER, DoubleArray, PieceEncoder, PieceModel, encode_pieces
+from quayside.llm.storage import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,22 @@ def test_distrust_flows_back_over_links(spark):
         host, path, rule = plain_rule(url)
         assert (rows[i]["host"], rows[i]["path"], rows[i]["rule"]) == (host, path, rule and rule[0])
     assert judge_urls(spark, pages.where("false")).count() == 0
+
+
+def test_scores_equal_those_of_a_dense_matrix(spark):
+    rng = np.random.default_rng(9)
+    links = {(int(a), int(b)): int(n) for a, b, n in rng.integers(1, 12, (40, 3)) if a != b}
+    seeds = [("trust", "1", 3.0), ("trust", "2", 1.0), ("distrust", "5", 2.0)]
+    found = propagate(Workspace(spark, "test"), spark.createDataFrame([(str(a), str(b), n) for (a, b), n in links.items()],
+                                                                      "source string, target string, links long"),
+                      spark.createDataFrame(seeds, "kind string, host string, score double"), tolerance=1e-6)
+    scores = {(row["kind"], int(row["host"])): row["score"] for row in found.collect()}
+    for kind in ("trust", "distrust"):
+        matrix, start = np.zeros((12, 12)), np.zeros(12)
+        for (a, b), n in links.items():
+            matrix[(b, a) if kind == "trust" else (a, b)] += n
+        matrix /= np.maximum(matrix.sum(axis=0), 1)
+        for name, host, score in seeds:
+            start[int(host)] += score * (name == kind)
+        exact = np.linalg.solve(np.eye(12) - FOLLOW * matrix, (1 - FOLLOW) * start)
+        assert np.allclose([scores.get((kind, host), 0) for host in range(12)], exact, atol=1e-4)
