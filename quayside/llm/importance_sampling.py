@@ -31,7 +31,7 @@ class TokenHashes(dict):
     """Hashes of tokens, computed when first asked for."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 60_000:
             self.clear()
         self[token] = value = zlib.crc32(token.encode("utf-8", "replace"))
         return value
