@@ -69,7 +69,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int],
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacities: Sequence[int] = SEQUENCE_LENGTHS,
-                   pool: int = 100_000) -> DataFrame:
+                   pool: int = 100_000, max_chunks: int = 1_200_000) -> DataFrame:
     """Places every token of `docs` (doc_id, text) in one sequence.
 
     A document has its text's tokens and one end token, so null and empty
@@ -77,12 +77,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacities: Sequence[int] =
     are cut into pieces. Each task packs the rows it reads in pools of `pool`
     documents; nothing is shuffled, and the parts of a bin always come from
     one pool. Columns: the piece's first token (`start`) and `length` in its
-    document, its `bin`, that bin's `capacity` and the `offset` in it.
+    document, its `bin`, that bin's `capacity` and the `offset` in it. A worker
+    remembers the lengths of up to `max_chunks` words.
     """
     most = max(capacities)
 
     def pack(batches):
-        counter, task = shared_encoder(tokenizer, ChunkCounter), TaskContext.get().partitionId()
+        counter, task = shared_encoder(tokenizer, ChunkCounter, max_chunks), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         sizes: list[int] = []
         opened = 0

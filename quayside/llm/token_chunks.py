@@ -100,14 +100,14 @@ class ChunkCounter(ChunkEncoder):
         return first + sum(rest)
 
 
-_encoders: dict[tuple[type, str], ChunkEncoder] = {}
+_encoders: dict[tuple[type, str, int], ChunkEncoder] = {}
 
 
-def shared_encoder(path: str, kind: type = ChunkEncoder) -> ChunkEncoder:
-    """One encoder of each kind per worker process and tokenizer file."""
-    if (kind, path) not in _encoders:
-        _encoders[kind, path] = kind(path)
-    return _encoders[kind, path]
+def shared_encoder(path: str, kind: type = ChunkEncoder, max_chunks: int = 1_200_000) -> ChunkEncoder:
+    """One encoder of each kind and size per worker process and tokenizer file."""
+    if (kind, path, max_chunks) not in _encoders:
+        _encoders[kind, path, max_chunks] = kind(path, max_chunks)
+    return _encoders[kind, path, max_chunks]
 
 
 def default_tokenizer() -> str:
