@@ -17,24 +17,34 @@ from quayside.llm.token_chunks import default_tokenizer
 from quayside.session import read_table
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hands texts to Python workers by the thousand. Workers live on from stage to
+    stage, and so does the memory that larger batches once took."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good."""
+    keep_batches_small(spark)
     return drawn_documents(spark, docs, read_table(spark, base, "labels"))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that neither break a quality rule nor come from a failed host."""
+    keep_batches_small(spark)
     return documents_passing_rules(spark, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    keep_batches_small(spark)
     return one_per_group(spark, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The place of every document in the training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    keep_batches_small(spark)
+    return pack_documents(docs, default_tokenizer(), max_chunks=300_000)
 
 
 STAGES = [
