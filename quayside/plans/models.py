@@ -83,7 +83,10 @@ def late_delivery_model(spark: SparkSession, base: str, holdout_fraction: float
     stamped = late_delivery_features(spark, base).withColumn(
         "_t", F.unix_micros(F.col("purchased_at").cast("timestamp")))
     known = F.col("late").isNotNull() & F.col("promised_days").isNotNull()
-    cut = stamped.where(known).approxQuantile("_t", [1 - holdout_fraction], 0.001)[0]
+    cuts = stamped.where(known).approxQuantile("_t", [1 - holdout_fraction], 0.001)
+    if not cuts:  # no delivered order to learn from
+        return spark.createDataFrame([], "order_id string, purchased_at timestamp_ntz, late int, p_late double, predicted_late int, held_out boolean")
+    cut = cuts[0]
     rows = stamped.withColumn("held_out", ~F.coalesce(known & (F.col("_t") < cut), F.lit(False)))
     train = balanced(rows.where(~F.col("held_out")), "late")
     dated = ["hour", "weekday", "promised_days"]  # null where an order lacks a date
@@ -125,6 +128,8 @@ def review_score_model(spark: SparkSession, base: str, test_share: int = 20) ->
     bucket = F.pmod(F.xxhash64(F.coalesce("review_id", F.lit(""))), F.lit(100))
     rows = review_texts(spark, base).withColumn("held_out", F.col("score").isNull() | (bucket < test_share))
     train = rows.where(~F.col("held_out"))
+    if train.isEmpty():
+        return spark.createDataFrame([], "seq long, review_id string, review_score int, predicted_score int, held_out boolean")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{M}\\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 18),
@@ -158,6 +163,8 @@ def customer_value_clusters(spark: SparkSession, base: str, k: int = 4,
     data = rfm(spark, base, as_of).withColumns({
         "_r": F.log1p("recency_days"), "_f": F.log1p(F.col("frequency").cast("double")),
         "_m": F.log1p("monetary")})
+    if data.isEmpty():
+        return data.select("customer_id", "recency_days", "frequency", "monetary", F.lit(None).cast("int").alias("cluster"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),

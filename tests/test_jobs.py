@@ -96,6 +96,13 @@ def test_retractable_aggregate_equals_final_state(spark, sf01):
     assert got == dict(want)
 
 
+def test_models_of_empty_feeds_have_no_rows(spark, tmp_path):
+    for e in E.ALL:
+        spark.createDataFrame([], e.envelope_schema).write.parquet(f"{tmp_path}/{e.feed}.parquet")
+    for model in (models.late_delivery_model, models.review_score_model, models.customer_value_clusters):
+        assert model(spark, str(tmp_path)).collect() == []
+
+
 def test_models_produce_held_out_predictions(spark, sf01):
     late = models.late_delivery_model(spark, sf01).collect()
     assert late and all(0.0 <= r.p_late <= 1.0 for r in late)
