@@ -8,15 +8,17 @@ import os
 import duckdb
 import pytest
 
-from quayside.plans import alerts, analytics, audits, dashboards, fulfilment, ods, reconciliation, replay, views
+from quayside.plans import (alerts, analytics, audits, balances, dashboards, erasure, fulfilment, history, ods, recommendations,
+                            reconciliation, replay, views)
 from quayside.plans import audits_sql as A
 from quayside.plans import ods_sql as O
+from quayside.plans import records_sql as D
 from quayside.plans import reconciliation_sql as R
 from quayside.plans import views_sql as V
 from quayside.streaming import sync
 
 FEEDS = ["order_feed", "order_item_feed", "payment_feed", "review_feed", "product_feed",
-         "customer_feed", "sellers", "shop_messages", "probe_polls", "ingest_attempts"]
+         "customer_feed", "sellers", "shop_messages", "probe_polls", "ingest_attempts", "change_lines"]
 
 CASES = {
     "ods_orders_sync": (ods.ods_orders_sync, O.ORDERS_CLEAN_SQL),
@@ -120,6 +122,10 @@ MORE = {
     "quarantine_retry": (reconciliation.quarantine_retry, R.RETRY_SQL),
     "review_word_count": (analytics.review_word_count, A.REVIEW_WORD_COUNT_SQL),
     "udtf_lateral_join": (analytics.udtf_lateral_join, A.UDTF_LATERAL_JOIN_SQL),
+    "order_balance": (balances.order_balance, D.ORDER_BALANCE_SQL),
+    "deleted_customer_traces": (erasure.deleted_customer_traces, D.DELETED_CUSTOMER_TRACES_SQL),
+    "clean_table_history": (history.clean_table_history, D.CLEAN_TABLE_HISTORY_SQL),
+    "product_recommendations": (recommendations.product_recommendations, D.PRODUCT_RECOMMENDATIONS_SQL),
 }
 
 
