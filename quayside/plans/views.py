@@ -246,13 +246,11 @@ BUSINESS_VIEWS = {
 }
 
 
-def all_view_frames(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
-                    src=None) -> dict[str, DataFrame]:
-    """All seventeen views at one as_of, by stored view name."""
-    frames = {name: fn(spark, base, src) for name, fn in BUSINESS_VIEWS.items()}
+def error_view_frames(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, src=None) -> dict[str, DataFrame]:
+    """Both error views of each entity, by stored view name."""
     errors = live_errors(spark, base, src)
-    trends = error_trends(errors)
-    summary = error_summary(spark, errors, as_of)
+    trends, summary = error_trends(errors), error_summary(spark, errors, as_of)
+    frames = {}
     for e in E.ALL:
         frames[f"mv_{e.name}_error_trends"] = trends.where(F.col("table_name") == e.name)
         frames[f"mv_{e.name}_error_summary"] = summary.where(F.col("table_name") == e.name)

@@ -196,6 +196,11 @@ class StreamStoreSource:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    def versions(self) -> dict[str, str]:
+        """What each entity's tables hold: the number of committed batches and the last of them."""
+        stored = {e.name: EntityStore(self.root, e).committed(self.spark) for e in ALL}
+        return {name: f"{len(batches)}:{batches[-1]}" if batches else "0" for name, batches in stored.items()}
+
     def clean(self, entity: Entity) -> DataFrame:
         return stored_clean(self.spark, self.root, entity)
 
