@@ -155,7 +155,6 @@ PROBE_SCHEMA = StructType([
     StructField("inserted_at", TimestampNTZType()), StructField("attempt", IntegerType()),
     StructField("polled_at", TimestampNTZType()), StructField("found", BooleanType())])
 
-PROBE_TIMEOUT_MS = 60_000
 # Latency grades: (below this many milliseconds, grade); slower is VERY SLOW.
 LATENCY_GRADES = [(1000, "EXCELLENT"), (5000, "GOOD"), (15000, "ACCEPTABLE"), (30000, "SLOW")]
 
@@ -201,10 +200,3 @@ def feed_lateness_report(spark: SparkSession, base: str, late_after_seconds: int
 def distinct_rows(spark: SparkSession, base: str) -> DataFrame:
     """Distinct seller locations exactly as stored."""
     return read_sellers(spark, base).select("seller_state", "seller_city").distinct()
-
-
-def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per table, ordered by name."""
-    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("record_count"))
-             for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts).orderBy("table_name")

@@ -15,8 +15,6 @@ computes the view from the change feeds.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,7 +267,3 @@ def dq_critical_tables(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                  .groupBy("table_name").count())
     return per_table.agg(F.count_if(F.col("count") > CRITICAL_ABOVE)
                          .alias("critical_tables_count"))
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -8,6 +8,7 @@ the same routing. Streaming runs of the same logic live in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,12 +81,14 @@ def ods_error_tables(spark: SparkSession, base: str, root: str | None = None) ->
     """Stores the six error tables below `root`, partitioned by error date, and
     returns every rejected after image with its first failed rule from them."""
     root = root or run_folder(spark, "error_tables")
-    parts = []
-    for e in E.ALL:
+
+    def store(e: E.Entity) -> DataFrame:
         errors = entity_errors(spark, base, e).withColumn("error_date", F.to_date("error_timestamp"))
         errors.write.mode("overwrite").partitionBy("error_date").parquet(f"{root}/{e.name}")
-        parts.append(spark.read.schema(errors.schema).parquet(f"{root}/{e.name}").select(*cl.ERROR_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+        return spark.read.schema(errors.schema).parquet(f"{root}/{e.name}").select(*cl.ERROR_COLUMNS)
+
+    with ThreadPoolExecutor(len(E.ALL)) as pool:  # the tables don't depend on each other
+        return reduce(DataFrame.unionByName, list(pool.map(store, E.ALL)))
 
 
 def unrouted_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,6 @@ broadcast when the product table is measured small).
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,7 +254,3 @@ def error_view_frames(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, src=N
         frames[f"mv_{e.name}_error_trends"] = trends.where(F.col("table_name") == e.name)
         frames[f"mv_{e.name}_error_summary"] = summary.where(F.col("table_name") == e.name)
     return frames
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

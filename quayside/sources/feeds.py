@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, LongType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..entities import Entity
 from ..session import read_table
@@ -51,11 +51,6 @@ def read_json_feed(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return json_feed_reader(spark, entity).json(path)
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per change number; redelivered copies are identical."""
-    return changes.dropDuplicates(["seq"])
-
-
 SELLER_SCHEMA = StructType([
     StructField("seller_id", StringType()),
     StructField("seller_zip_code_prefix", StringType()),
@@ -80,8 +75,3 @@ def source_state(changes: DataFrame, entity: Entity) -> DataFrame:
               .groupBy("_skey")
               .agg(F.max_by(F.struct("op", "after"), F.col("seq")).alias("_last")))
     return latest.where(F.col("_last.op") != "d").select("_last.after.*")
-
-
-FEED_TIME_FIELDS = [StructField("seq", LongType()), StructField("op", StringType()),
-                    StructField("change_ts", TimestampNTZType()),
-                    StructField("arrived_at", TimestampNTZType())]
