@@ -20,19 +20,20 @@ from quayside.llm.storage import Workspace
 from quayside.session import read_table
 
 SEGMENTS = 16
-MOST_TASKS = 20_000
-INDEX_SCHEMA = "block int, size int, rows binary, vec_ids binary, vectors binary, order binary, sorted binary, cuts binary"
+VISITS, MOST_TASKS = 512, 20_000
+INDEX_SCHEMA = "block int, size int, rows binary, vec_ids binary, vectors binary, order binary, cuts binary"
 
 
 class ImpactIndex:
     """The index of one block: `vectors` (vectors x dimensions), their row
     numbers and ids."""
 
-    def __init__(self, rows, vec_ids, vectors, order=None, values=None, cuts=None):
+    def __init__(self, rows, vec_ids, vectors, order=None, cuts=None):
         self.rows, self.vec_ids, self.vectors = rows, vec_ids, vectors
         if order is None:
             order = np.argsort(-vectors.T, axis=1, kind="stable").astype(np.int32)
-            values = np.take_along_axis(vectors.T, order, axis=1)
+        values = np.take_along_axis(vectors.T, order, axis=1)
+        if cuts is None:
             steps = np.linspace(0, 1, SEGMENTS + 1)[1:-1]
             cuts = np.array([[0, *np.searchsorted(-v, -(v[0] - (v[0] - v[-1]) * steps)), len(v)] for v in values],
                             np.int32).reshape(-1, SEGMENTS + 1)
@@ -99,15 +100,23 @@ def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
         table = table.combine_chunks()
         block = ImpactIndex(table["row"].to_numpy(), table["vec_id"].to_numpy(),
                             _matrix(table["vector"].combine_chunks()))
-        parts = [block.rows, block.vec_ids, block.vectors, block.order, block.values, block.cuts]
+        parts = [block.rows, block.vec_ids, block.vectors, block.order, block.cuts]
         return pa.table([pa.array([table["block"][0].as_py()], pa.int32()), pa.array([len(block.rows)], pa.int32()),
                          *[pa.array([np.ascontiguousarray(part).tobytes()], pa.binary()) for part in parts]],
-                        names=["block", "size", "rows", "vec_ids", "vectors", "order", "sorted", "cuts"])
+                        names=["block", "size", "rows", "vec_ids", "vectors", "order", "cuts"])
 
     return (vectors.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
             .groupBy("block").applyInArrow(index, INDEX_SCHEMA))
 
 
+def query_batches(queries: int, blocks: int, least: int, most: int) -> int:
+    """The number of batches that `queries` are dealt into.
+
+    Each visit of a batch to a block carries a copy of the block. So batches of
+    `least` queries grow once there are about `VISITS` visits, up to `most`."""
+    return max(min(-(-queries // least), -(-VISITS // blocks)), -(-queries // max(least, most)), 1)
+
+
 def top_matches(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
                 block_rows: int = 16384, query_rows: int = 256) -> DataFrame:
     """The k best other rows for each row of `vectors` that meets `is_query`.
@@ -121,12 +130,13 @@ def top_matches(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
                          .withColumn("row", F.monotonically_increasing_id()), "vectors")
     queries = vectors.where(is_query)
     blocks = -(-vectors.count() // block_rows) or 1
-    batches = -(-queries.count() // query_rows) or 1
+    batches = query_batches(queries.count(), blocks, query_rows, block_rows)
     index = work.store(build_index(vectors, blocks), "index")
     batched = (queries.groupBy(F.pmod(F.xxhash64("row"), F.lit(batches)).alias("batch"))
                .agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias("queries")))
-    # Every batch of queries visits every block of the index.
-    visits = index.join(batched.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
+    # Every batch of queries visits every block of the index. The queries are few, but not once repeated for each
+    # block, so they must not be broadcast.
+    visits = index.join(batched.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).hint("merge"), "block")
     # A visit is small in bytes but long in work, so each gets a task; the number is fixed lest they be merged.
     visits = visits.repartition(min(blocks * batches, MOST_TASKS), "block", "batch")
 
@@ -137,8 +147,7 @@ def top_matches(spark: SparkSession, vectors: DataFrame, is_query, k: int = 5,
                 size = row["size"].as_py()
                 part = lambda name, kind: np.frombuffer(row[name].as_buffer(), kind)
                 block = ImpactIndex(part("rows", "<i8"), part("vec_ids", "<i8"), part("vectors", "<i8").reshape(size, -1),
-                                    part("order", "<i4").reshape(-1, size), part("sorted", "<i8").reshape(-1, size),
-                                    part("cuts", "<i4").reshape(-1, SEGMENTS + 1))
+                                    part("order", "<i4").reshape(-1, size), part("cuts", "<i4").reshape(-1, SEGMENTS + 1))
                 out = []
                 for query in row["queries"].as_py():
                     out += [(query["row"], query["vec_id"], vec_id, score) for score, vec_id in

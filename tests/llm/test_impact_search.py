@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from quayside.llm.impact_search import ImpactIndex, embedding_matches, top_matches
+from quayside.llm.impact_search import ImpactIndex, embedding_matches, query_batches, top_matches
 
 
 def plain_matches(rows, every, k=5):
@@ -42,3 +42,17 @@ def test_odd_rows(spark):
         found = top_matches(spark, frame, "vec_id % 2 = 0", block_rows=blocks, query_rows=2).collect()
         assert sorted(map(tuple, found)) == plain_matches(valid, 2)
     assert top_matches(spark, frame.where("false"), "vec_id % 2 = 0").count() == 0
+
+
+def test_queries_repeated_for_each_block_are_not_broadcast(spark):
+    frame = spark.range(200).selectExpr("id as vec_id", "array(id, 200 - id) as vector")
+    found = top_matches(spark, frame, "vec_id % 2 = 0", block_rows=20, query_rows=10)
+    assert found.count() == 500
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
+def test_batches_grow_with_the_number_of_blocks():
+    assert query_batches(0, 1, 256, 16384) == 1
+    assert query_batches(1000, 4, 256, 16384) == 4
+    assert query_batches(12_000, 37, 256, 16384) == 14
+    assert query_batches(600_000, 1850, 256, 16384) == 37  # none holds more than 16,384
