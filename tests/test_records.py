@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from feedrows import T0, change, feed, image
 from quayside import entities as E
 from quayside.operators import changelog as cl
@@ -14,9 +15,11 @@ def order(order_id, **values):
     return image(E.ORDERS, **{"order_id": order_id, "customer_id": "c1", "order_status": "pending", "order_purchase_timestamp": T0, **values})
 
 
-def test_history_gives_the_table_after_every_change(spark):
+@pytest.mark.parametrize("busy", [history.BUSY, 2, 0])
+def test_history_gives_the_table_after_every_change(spark, monkeypatch, busy):
     """A key that is deleted, comes back and moves to another key, with a copy and a
     change whose time lies before that of the one it replaces."""
+    monkeypatch.setattr(history, "BUSY", busy)
     a, shipped = order("a"), order("a", order_status="shipped")
     changes = [change(1, "c", None, a), change(2, "u", a, shipped), change(2, "u", a, shipped), change(3, "d", shipped),
                change(4, "c", None, order("b"), ts=T0 - dt.timedelta(days=1)), change(5, "u", order("b"), order("c")),
@@ -31,6 +34,11 @@ def test_history_gives_the_table_after_every_change(spark):
     assert [row.order_id for row in history.table_as_of(versions, T0 + dt.timedelta(minutes=5)).collect()] == ["c"]
 
 
+def test_history_moves_whole_rows_once(spark):
+    versions = history.row_versions(feed(spark, E.ORDERS, [change(1, "c", None, order("a"))]), E.ORDERS)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_history_of_no_changes_is_empty(spark):
     versions = history.row_versions(feed(spark, E.ORDERS, []), E.ORDERS)
     assert versions.count() == 0 and history.table_as_of(versions, T0).count() == 0
