@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from feedrows import T0, change, feed, image
@@ -65,3 +66,27 @@ def test_recommendations_follow_likeness_and_skip_what_is_owned(spark):
     with_b, with_c = 0.57735, 0.353553
     assert got == {("ann", 1): ("c", with_c), ("bob", 1): ("c", with_c), ("cat", 1): ("b", with_b), ("dan", 1): ("b", with_b),
                    ("dan", 2): ("c", with_c), ("eve", 1): ("a", round(2 / 12 ** .5 + 1 / 8 ** .5, 6))}
+
+
+def test_recommendations_add_up_likeness_in_a_grid_of_tasks(spark, monkeypatch):
+    """Made-up baskets around a best seller, against plain sums. No row is made for each product
+    of a basket and each product like it."""
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 60)
+    rng = random.Random(3)
+    orders = {number: {"best"} | {f"p{rng.randrange(25):02}" for _ in range(number % 4)} for number in range(60)}
+    rows = [(f"c{number % 40}", str(number), product) for number, basket in orders.items() for product in basket]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string")
+    sold = sorted({product for _, _, product in rows})
+    number_of = {p: sum(p in basket for basket in orders.values()) for p in sold}
+    likeness = {(p, q): round(sum(p in b and q in b for b in orders.values()) / (number_of[p] * number_of[q]) ** .5 * 10**14)
+                for p in sold for q in sold if p != q}
+    want = []
+    for customer in {row[0] for row in rows}:
+        owned = {product for who, _, product in rows if who == customer}
+        scores = {q: (sum(likeness[p, q] for p in owned) + 5 * 10**7) // 10**8 for q in sold if q not in owned and q != "p07"}
+        best = sorted((-score, q) for q, score in scores.items() if score)[:3]
+        want += [(customer, rank, q, -score / 10**6) for rank, (score, q) in enumerate(best, 1)]
+    products = spark.createDataFrame([(p,) for p in sold if p != "p07"], "product_id string")
+    found = recommendations.recommend(purchases, products, 3)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert "CoGroup" in found._jdf.queryExecution().toString()
