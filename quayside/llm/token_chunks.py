@@ -13,7 +13,7 @@ import re
 import numpy as np
 
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SPACE_RUN = re.compile(r"\s | \s")
+SPACE_RUN = re.compile(r" (?:\s|(?<=\s ))")  # begins with a plain space, which is found fast
 
 
 class ChunkEncoder:
@@ -35,8 +35,10 @@ class ChunkEncoder:
         self.tokenizer.encode_special_tokens = special_as_text
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.widths = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.opens = np.zeros(len(self.widths), bool)
         for token, at in vocab.items():
             self.widths[at] = len(token)  # one character stands for one byte
+            self.opens[at] = token.startswith("\u0120")  # stands for a space
         for at, token in self.tokenizer.get_added_tokens_decoder().items():
             self.widths[at] = len(token.content.encode())
         self.max_chunks = max_chunks
@@ -51,6 +53,10 @@ class ChunkEncoder:
         for at in range(0, len(chunks), 2000):
             run = chunks[at:at + 2000]
             ids = np.array(self.tokenizer.encode(" " + " ".join(run), add_special_tokens=False).ids, "<u4")
+            starts = np.nonzero(self.opens[ids])[0]
+            if len(starts) == len(run):  # no chunk has a space inside
+                self._keep(run, ids, np.append(starts[1:], len(ids)))
+                continue
             ends = np.cumsum([len(chunk.encode()) + 1 for chunk in run])
             self._keep(run, ids, np.searchsorted(np.cumsum(self.widths[ids]), ends, side="left") + 1)
 
@@ -68,21 +74,20 @@ class ChunkEncoder:
         """The ids of each text; null and empty texts have none."""
         parts = [[] if not text else INNER_SPACE.split(text) if SPACE_RUN.search(text)
                  else text.split(" ") for text in texts]
-        fresh = set().union(*(part[1:] for part in parts)).difference(self.known)
+        firsts = [part.pop(0) if part else None for part in parts]
+        needed = set().union(*parts)
+        fresh = needed.difference(self.known)
         if len(self.known) + len(fresh) > self.max_chunks:
-            self.known = {}
-            fresh = set().union(*(part[1:] for part in parts))
-        joined = []
-        for chunk in fresh:
-            # White space at an edge could merge with the next chunk's space.
-            if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+            self.known = {chunk: self.known[chunk] for chunk in needed.difference(fresh)}
+        # White space at an edge could merge with the next chunk's space.
+        joined = [chunk for chunk in fresh if chunk and chunk.strip() == chunk]
+        if len(joined) < len(fresh):
+            for chunk in fresh.difference(joined):
                 self.known[chunk] = self._encode_alone(" " + chunk)
-            else:
-                joined.append(chunk)
         self._learn(joined)
         known = self.known.__getitem__
-        return [self._joined(self._encode_alone(part[0]), map(known, part[1:])) if part else self.nothing
-                for part in parts]
+        return [self.nothing if first is None else self._joined(self._encode_alone(first), map(known, part))
+                for first, part in zip(firsts, parts)]
 
 
 class ChunkCounter(ChunkEncoder):
